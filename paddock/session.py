@@ -21,12 +21,20 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet timestamps as INT64 micros so min/max statistics allow row-group skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Wide feeds renamed column by column make constraint inference grow
+    # exponentially in the number of aliases; the jobs do not rely on it.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "paddock", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the racing jobs expect (UTC, adaptive execution)."""
-    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName(app)
+        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
+    )
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
     if shuffle_partitions:

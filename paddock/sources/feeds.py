@@ -37,6 +37,8 @@ class Feed:
     # Silver column order, when it differs from bronze order after renames.
     silver_order: tuple[str, ...] = ()
     silver_partition: tuple[str, ...] = ()
+    # Columns read as text and typed by the bronze load, which rescues unfit text.
+    typed_from_text: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -133,6 +135,7 @@ PIT_STOPS = Feed(
     ),
     hints={"duration": "DOUBLE", "time": "TIMESTAMP"},
     silver_rename={"raceId": "race_id", "driverId": "driver_id"},
+    typed_from_text=("duration", "time"),
 )
 
 # Lap times land as headerless CSV whose six fields bind by position.
@@ -164,12 +167,14 @@ FEEDS: dict[str, Feed] = {
 
 
 def blank_record(feed: Feed) -> Column:
-    """True for a record whose delivered columns are all NULL."""
-    cond = None
-    for c in feed.columns:
-        term = F.col(c).isNull()
-        cond = term if cond is None else cond & term
-    return cond
+    """True for a record whose delivered columns are all NULL.
+
+    Written as a count of filled columns rather than a chain of ``IS NULL``
+    terms: the optimizer's constraint inference expands long boolean chains
+    combinatorially once the frame is joined.
+    """
+    filled = sum((F.col(c).isNotNull().cast("int") for c in feed.columns[1:]), F.col(feed.columns[0]).isNotNull().cast("int"))
+    return filled == 0
 
 
 def conform(feed: Feed, landed: DataFrame, by_position: bool = False) -> DataFrame:
@@ -179,15 +184,25 @@ def conform(feed: Feed, landed: DataFrame, by_position: bool = False) -> DataFra
     ``ingestion_date`` is kept as the row's own load stamp.
     """
     names = landed.columns
-    if by_position:
-        payload = [F.col(names[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(feed.schema.fields)]
+    types = dict(landed.dtypes)
+    payload = []
+    for i, f in enumerate(feed.schema.fields):
+        source = names[i] if by_position else f.name
+        if source == f.name and types.get(source) == f.dataType.simpleString():
+            # Already bound: pass the column through without an alias, which
+            # keeps the optimizer's constraint bookkeeping small.
+            payload.append(F.col(source))
+        elif source in types:
+            payload.append(F.col(source).cast(f.dataType).alias(f.name))
+        else:
+            payload.append(F.lit(None).cast(f.dataType).alias(f.name))
+    if types.get(STAMP) == "timestamp":
+        stamp = F.col(STAMP)
+    elif STAMP in types:
+        stamp = F.col(STAMP).cast("timestamp").alias(STAMP)
     else:
-        payload = [
-            (F.col(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in feed.schema.fields
-        ]
-    stamp = F.col(STAMP) if STAMP in names else F.current_timestamp()
-    return landed.select(*payload, stamp.cast("timestamp").alias(STAMP))
+        stamp = F.current_timestamp().alias(STAMP)
+    return landed.select(*payload, stamp)
 
 
 def to_bronze(feed: Feed, rows: DataFrame, as_of: Column | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from paddock.operators.tables import Lake
 from paddock.plans.inputs import read_feed
 from paddock.session import run_lake
 from paddock.sources.feeds import FEEDS, RESCUED, STAMP, blank_record, conform
-from paddock.streaming.ingest import Landing, replay_to_bronze, stream_to_bronze
+from paddock.streaming.ingest import Landing, replay_to_bronze, start_bronze_load, stream_to_bronze
 
 
 def parquet_landing(data_dir: str, feed: str) -> Landing:
@@ -55,9 +55,10 @@ bronze_qualifying = _bronze_job("qualifying")
 
 
 def load_all_bronze(lake: Lake, data_dir: str) -> None:
-    """Stream all eight feeds into bronze, one checkpoint each, each drained then stopped."""
-    for feed in FEEDS:
-        stream_to_bronze(lake, FEEDS[feed], parquet_landing(data_dir, feed))
+    """Stream all eight feeds into bronze at once, one checkpoint each, each drained then stopped."""
+    loads = [start_bronze_load(lake, FEEDS[feed], parquet_landing(data_dir, feed)) for feed in FEEDS]
+    for load in loads:
+        load.finish()
 
 
 def bronze_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

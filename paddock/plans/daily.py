@@ -14,13 +14,14 @@ and gold recomputed from everything loaded so far.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import utc_day
 from paddock.operators import marts
-from paddock.operators.clean import on_load_date, silver_rows
+from paddock.operators.clean import day_bounds, on_load_date, silver_rows
 from paddock.operators.tables import Lake
 from paddock.plans import silver as silver_jobs
 from paddock.plans.bronze import load_all_bronze
@@ -48,41 +49,53 @@ class LakeSilver:
         return marts.race_lookup(self.silver("races"))
 
 
-def applied_dates(lake: Lake, feed: str) -> DataFrame:
-    """Load dates already applied to silver for ``feed`` (a small table)."""
-    if not lake.exists("silver", LOAD_LOG):
-        return lake.spark.createDataFrame([], "feed string, load_date date").select("load_date")
-    return lake.read("silver", LOAD_LOG).filter(F.col("feed") == feed).select("load_date")
-
-
-def catch_up_silver(lake: Lake) -> dict[str, int]:
+def _catch_up_feed(lake: Lake, feed: str, applied: DataFrame) -> list[dt.date]:
+    """Clean and append one feed's bronze load dates missing from the load log."""
+    bronze = lake.read("bronze", feed)
+    days = bronze.select(utc_day(STAMP).alias("load_date")).distinct()
+    todo = sorted(r[0] for r in days.join(applied, "load_date", "left_anti").collect())
+    if not todo:
+        return []
+    if feed in silver_jobs.HISTORIES:
+        silver_jobs.rebuild_history(lake, LakeSilver(lake), feed)
+        return todo
+    # The missing dates are a short calendar list: a stamp range the scan can
+    # push down, then the exact dates.
+    lo, hi = day_bounds(todo[0])[0], day_bounds(todo[-1])[1]
+    in_todo = (F.col(STAMP) >= F.lit(lo)) & (F.col(STAMP) < F.lit(hi)) & utc_day(STAMP).isin(todo)
+    cols = silver_jobs.silver_columns(feed)
+    rows = silver_rows(FEEDS[feed], bronze.filter(in_todo)).select(*cols)
+    if lake.exists("silver", feed):
+        # Rows left by an earlier run that stopped before logging its dates.
+        rows = rows.subtract(lake.read("silver", feed).filter(in_todo).select(*cols))
+    lake.append(rows, "silver", feed, silver_jobs.silver_partitioning(feed, partition_results=False))
+    return todo
+
+
+def catch_up_silver(lake: Lake, parallel: int = 4) -> dict[str, int]:
     """Apply every bronze load date not yet in silver, for all feeds; returns dates applied per feed.
 
     Cleaning many dates at once equals cleaning them one by one, oldest
     first, because the load stamp is part of every compared row; the
     histories are rebuilt from every load, which equals merging them in
-    order.  Only dates missing from the load log are read.
+    order.  Feeds are independent, so their jobs are submitted from a few
+    threads at once.  The load log is written last, in one append; a run
+    that stops before it is repaired by the next, which skips rows already
+    stored for the dates it redoes.
     """
-    applied = {}
-    for feed in FEEDS:
-        bronze = lake.read("bronze", feed)
-        days = bronze.select(utc_day(STAMP).alias("load_date")).distinct()
-        missing = days.join(applied_dates(lake, feed), "load_date", "left_anti")
-        todo = [r[0] for r in missing.collect()]
-        applied[feed] = len(todo)
-        if not todo:
-            continue
-        # The missing dates are a short calendar list, so they filter the scan directly.
-        new_rows = bronze.filter(utc_day(STAMP).isin(todo))
-        if feed in silver_jobs.HISTORIES:
-            silver_jobs.rebuild_history(lake, LakeSilver(lake), feed)
-        else:
-            spec = FEEDS[feed]
-            rows = silver_rows(spec, new_rows).select(*silver_jobs.silver_columns(feed))
-            lake.append(rows, "silver", feed, spec.silver_partition)
-        log = lake.spark.createDataFrame([(feed, d) for d in todo], "feed string, load_date date")
-        lake.append(log, "silver", LOAD_LOG)
-    return applied
+    log = lake.read("silver", LOAD_LOG) if lake.exists("silver", LOAD_LOG) else None
+
+    def applied(feed: str) -> DataFrame:
+        if log is None:
+            return lake.spark.createDataFrame([], "load_date date")
+        return log.filter(F.col("feed") == feed).select("load_date")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        done = dict(zip(FEEDS, pool.map(lambda f: _catch_up_feed(lake, f, applied(f)), FEEDS)))
+    entries = [(feed, d) for feed, dates in done.items() for d in dates]
+    if entries:
+        lake.append(lake.spark.createDataFrame(entries, "feed string, load_date date"), "silver", LOAD_LOG)
+    return {feed: len(dates) for feed, dates in done.items()}
 
 
 def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> None:

@@ -259,22 +259,33 @@ def silver_daily_refresh(spark: SparkSession, data_dir: str, load_date: dt.date
     return run_silver_day(lake, feeds, when)
 
 
-def seed_silver(lake: Lake, feeds: FeedFolder) -> None:
+def silver_partitioning(feed: str, partition_results: bool) -> tuple[str, ...]:
+    """Partition columns of a silver table; results by race only when asked.
+
+    One folder per race makes many tiny files on large data, so the full
+    build and the daily run keep silver results unpartitioned by default.
+    """
+    if feed == "results" and not partition_results:
+        return ()
+    return FEEDS[feed].silver_partition
+
+
+def seed_silver(lake: Lake, feeds: FeedFolder, partition_results: bool = False) -> None:
     """Store silver tables and histories covering every load of ``feeds`` in one pass each."""
     for feed in APPEND_FEEDS:
-        spec = FEEDS[feed]
-        lake.append(feeds.silver(feed).select(*silver_columns(feed)), "silver", feed, spec.silver_partition)
+        parts = silver_partitioning(feed, partition_results)
+        lake.append(feeds.silver(feed).select(*silver_columns(feed)), "silver", feed, parts)
     for feed in HISTORIES:
         rebuild_history(lake, feeds, feed)
 
 
-def run_silver_day(lake: Lake, feeds: FeedFolder, load_date: dt.date) -> DataFrame:
+def run_silver_day(lake: Lake, feeds: FeedFolder, load_date: dt.date, partition_results: bool = False) -> DataFrame:
     """The six silver appends and both history merges for one date; rows gained per table."""
     spark = lake.spark
     gained = []
     for feed in APPEND_FEEDS:
         before = lake.read("silver", feed).count() if lake.exists("silver", feed) else 0
-        load_silver_day(lake, feeds.bronze(feed), feed, load_date)
+        load_silver_day(lake, feeds.bronze(feed), feed, load_date, partition=bool(silver_partitioning(feed, partition_results)))
         gained.append((feed, lake.read("silver", feed).count() - before))
     for feed, (table, _, _) in HISTORIES.items():
         gained.append((table, merge_history_day(lake, feeds.bronze(feed), feed, load_date)))

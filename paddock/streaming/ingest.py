@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.tables import Lake
@@ -77,17 +78,37 @@ def current_generation(lake: Lake, feed: Feed) -> str | None:
     return loc.rsplit("/", 1)[0]
 
 
-def stream_to_bronze(
+@dataclass
+class BronzeLoad:
+    """A started bronze load: its streaming query and the generation it writes."""
+
+    lake: Lake
+    feed: Feed
+    generation: str
+    query: StreamingQuery
+
+    def finish(self) -> int:
+        """Wait for the load to drain, publish the table; returns micro-batches run."""
+        self.query.awaitTermination()
+        lake, name = self.lake, self.feed.name
+        if not lake.exists("bronze", name) or current_generation(lake, self.feed) != self.generation:
+            lake.register("bronze", name, f"{self.generation}/data")
+        else:
+            lake.spark.catalog.refreshTable(lake.name("bronze", name))
+        return len(self.query.recentProgress)
+
+
+def start_bronze_load(
     lake: Lake,
     feed: Feed,
     landing: Landing,
     as_of: Column | None = None,
     generation: str | None = None,
-) -> int:
-    """Load every landed file not yet seen into the feed's bronze table, then stop.
+) -> BronzeLoad:
+    """Start loading every landed file not yet seen into the feed's bronze table.
 
-    Returns the number of micro-batches run.  Blank records are dropped and
-    each row keeps its load stamp (``as_of`` when given).
+    Blank records are dropped and each row keeps its load stamp (``as_of``
+    when given).  Several loads can run at once; call ``finish`` on each.
     """
     spark = lake.spark
     gen = generation or current_generation(lake, feed) or f"{lake.home('bronze', feed.name)}/gen-{uuid.uuid4().hex[:8]}"
@@ -96,18 +117,24 @@ def stream_to_bronze(
     bronze = to_bronze(feed, rows, as_of)
     query = (
         bronze.writeStream.format("parquet")
+        .queryName(f"{lake.namespace}_bronze_{feed.name}")
         .outputMode("append")
         .option("checkpointLocation", f"{gen}/checkpoint")
         .trigger(availableNow=True)
         .start(f"{gen}/data")
     )
-    query.awaitTermination()
-    batches = len(query.recentProgress)
-    if not lake.exists("bronze", feed.name) or current_generation(lake, feed) != gen:
-        lake.register("bronze", feed.name, f"{gen}/data")
-    else:
-        spark.catalog.refreshTable(lake.name("bronze", feed.name))
-    return batches
+    return BronzeLoad(lake, feed, gen, query)
+
+
+def stream_to_bronze(
+    lake: Lake,
+    feed: Feed,
+    landing: Landing,
+    as_of: Column | None = None,
+    generation: str | None = None,
+) -> int:
+    """Load every landed file not yet seen into the feed's bronze table, then stop."""
+    return start_bronze_load(lake, feed, landing, as_of, generation).finish()
 
 
 def replay_to_bronze(lake: Lake, feed: Feed, landing: Landing, as_of: Column | None = None) -> str:

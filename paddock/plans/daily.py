@@ -112,7 +112,7 @@ def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024
     marts.normalized_results(source.silver("results")).createOrReplaceTempView(f"{lake.namespace}_normalized_results")
     frames = gold_frames(source)
     for name in GOLD_TABLES:
-        lake.overwrite(frames[name], "gold", name)
+        lake.overwrite(frames[name](), "gold", name)
     for name, key in CLUSTER_KEYS.items():
         lake.compact("gold", name, target_bytes)
         lake.cluster("gold", name, key, target_bytes)
@@ -153,7 +153,7 @@ def daily_run(lake: Lake, feeds: FeedFolder, load_date: dt.date) -> DataFrame:
     gained = silver_jobs.run_silver_day(lake, LakeSilver(lake), load_date)
     frames = gold_frames(LakeSilver(lake))
     for name in GOLD_TABLES:
-        lake.overwrite(frames[name], "gold", name)
+        lake.overwrite(frames[name](), "gold", name)
     return gained
 
 

@@ -7,6 +7,8 @@ stored gold table and returns the stored table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +25,25 @@ CLUSTER_KEYS = {
 }
 
 
-def gold_frames(feeds: FeedFolder) -> dict[str, DataFrame]:
-    """The four stored summaries as lazy frames over one feed folder."""
-    lookup = feeds.race_lookup()
-    results = feeds.silver("results")
-    pits = feeds.silver("pit_stops")
-    laps = feeds.silver("lap_times")
+def gold_frames(feeds) -> dict[str, Callable[[], DataFrame]]:
+    """The four stored summaries over a silver source, each built only when called."""
     return {
-        "consolidated_race_data": marts.consolidated_race_data(pits, laps, feeds.silver("qualifying")),
-        "driver_performance": marts.driver_performance(results, lookup),
-        "constructor_standings": marts.constructor_standings(results, lookup),
-        "circuit_insights": marts.circuit_insights(pits, laps, results, lookup),
+        "consolidated_race_data": lambda: marts.consolidated_race_data(
+            feeds.silver("pit_stops"), feeds.silver("lap_times"), feeds.silver("qualifying")
+        ),
+        "driver_performance": lambda: marts.driver_performance(feeds.silver("results"), feeds.race_lookup()),
+        "constructor_standings": lambda: marts.constructor_standings(feeds.silver("results"), feeds.race_lookup()),
+        "circuit_insights": lambda: marts.circuit_insights(
+            feeds.silver("pit_stops"), feeds.silver("lap_times"), feeds.silver("results"), feeds.race_lookup()
+        ),
     }
 
 
-def refresh_gold(lake: Lake, feeds: FeedFolder, tables: tuple[str, ...] = GOLD_TABLES) -> None:
+def refresh_gold(lake: Lake, feeds, tables: tuple[str, ...] = GOLD_TABLES) -> None:
     """Overwrite each named gold table with its recomputed rows."""
     frames = gold_frames(feeds)
     for name in tables:
-        lake.overwrite(frames[name], "gold", name)
+        lake.overwrite(frames[name](), "gold", name)
 
 
 def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -119,7 +121,8 @@ def constructor_standings_named(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct drivers with results per season, within about 1 % standard error."""
     feeds = FeedFolder(spark, data_dir)
-    return marts.approx_distinct_drivers_per_season(feeds.bronze("results").withColumnRenamed("raceId", "race_id").withColumnRenamed("driverId", "driver_id"), feeds.race_lookup())
+    # Removing exact copies does not change a distinct count, so silver rows serve.
+    return marts.approx_distinct_drivers_per_season(feeds.silver("results"), feeds.race_lookup())
 
 
 def lap_time_quantiles_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:

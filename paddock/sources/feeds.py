@@ -9,6 +9,7 @@ instead of repeating one hand-written cell per feed.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +43,18 @@ class Feed:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns_ddl)
+        return _parse_ddl(self.columns_ddl)
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
 
+@lru_cache(maxsize=None)
+def _parse_ddl(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 DRIVERS = Feed(
     name="drivers",
     landing_format="json",

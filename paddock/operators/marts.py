@@ -86,28 +86,29 @@ def constructor_standings(results: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+NULL_KEY_SPREAD = "_null_key_spread"
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 
-    NULL keys never match.  Rows with a NULL key are set aside before the
-    join and added back afterwards, so they never pile up in the single
-    shuffle partition that NULL hashes to.
+    NULL keys never match.  Rows with a NULL key also carry a per-row spread
+    value in an extra join column, so they are hashed across partitions
+    instead of all landing in the one partition NULL hashes to; rows with
+    full keys carry a constant there and match as usual.  Each frame is read
+    once: no branch is split off and recomputed.
     """
-    def has_null(df: DataFrame) -> Column:
-        cond = None
-        for k in keys:
-            cond = F.col(k).isNull() if cond is None else cond | F.col(k).isNull()
-        return cond
-
+    any_null = None
+    for k in keys:
+        any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
+    on = [*keys, NULL_KEY_SPREAD]
     joined = None
     for df in frames:
-        clean = df.filter(~has_null(df))
-        joined = clean if joined is None else joined.join(clean, keys, "full")
-    columns = joined.columns
-    for df in frames:
-        loose = df.filter(has_null(df))
-        joined = joined.unionByName(loose, allowMissingColumns=True)
-    return joined.select(*columns)
+        tagged = df.withColumn(
+            NULL_KEY_SPREAD, F.when(any_null, F.monotonically_increasing_id()).otherwise(F.lit(-1))
+        )
+        joined = tagged if joined is None else joined.join(tagged, on, "full")
+    return joined.drop(NULL_KEY_SPREAD)
 
 
 def circuit_insights(pits: DataFrame, laps: DataFrame, results: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -136,25 +137,14 @@ def circuit_insights(pits: DataFrame, laps: DataFrame, results: DataFrame, looku
 def consolidated_race_data(pits: DataFrame, laps: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Per race and driver: pit and lap measures beside every qualifying entry.
 
-    The two summaries have one row per key and are merged first.  Qualifying
-    can repeat a key many times, so it is left-joined to that merge (a join
-    adaptive execution can split when one key is hot) and the merged keys
-    absent from qualifying are added with an anti join.
+    The two summaries have one row per key and are merged first; qualifying
+    rows are not aggregated, so a key with k entries gives k rows.  NULL keys
+    never match.
     """
     keys = ["race_id", "driver_id"]
     measures = full_outer_merge([pitstop_summary(pits), lap_summary(laps)], keys)
     q = qualifying.select("race_id", "driver_id", "constructor_id", "position")
-    null_key = F.col("race_id").isNull() | F.col("driver_id").isNull()
-    measured = measures.filter(~null_key)
-    q_keyed = q.filter(~null_key)
-    with_q = q_keyed.join(measured, keys, "left")
-    without_q = measured.join(q_keyed.select(*keys).distinct(), keys, "left_anti")
-    out = (
-        with_q.unionByName(without_q, allowMissingColumns=True)
-        .unionByName(measures.filter(null_key), allowMissingColumns=True)
-        .unionByName(q.filter(null_key), allowMissingColumns=True)
-    )
-    return out.select(
+    return full_outer_merge([measures, q], keys).select(
         "race_id",
         "driver_id",
         "total_pitstops",

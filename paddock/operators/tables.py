@@ -34,6 +34,10 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        # Store timestamps as INT64 micros: Parquet keeps min/max statistics for
+        # them (not for INT96), so a filter on the load stamp skips every file
+        # and row group of other days.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db(layer)}` LOCATION '{self.root}/{layer}'")
 

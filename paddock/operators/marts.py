@@ -89,6 +89,43 @@ def constructor_standings(results: DataFrame, lookup: DataFrame) -> DataFrame:
 NULL_KEY_SPREAD = "_null_key_spread"
 
 
+def driver_career_summary(results: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per driver over every season: span, totals and the best season by points.
+
+    Built from the same per-race partials as driver performance, then per
+    (driver, season), then per driver, so each level is a partial
+    aggregation.  The best season has the most points (ties: the earlier).
+    """
+    per_season = (
+        _per_race_results(results, "driver_id")
+        .join(lookup.select("race_id", "season"), "race_id")
+        .groupBy("driver_id", "season")
+        .agg(
+            F.sum("_points").alias("points"),
+            F.sum("_wins").alias("wins"),
+            F.sum("_podiums").alias("podiums"),
+            F.sum("_pos_sum").alias("pos_sum"),
+            F.sum("_pos_n").alias("pos_n"),
+        )
+    )
+    best = F.max(
+        F.when(
+            F.col("season").isNotNull(),
+            F.struct(F.coalesce(F.col("points"), F.lit(float("-inf"))).alias("p"), (-F.col("season")).alias("s")),
+        )
+    )
+    return per_season.groupBy("driver_id").agg(
+        F.count("season").alias("seasons"),
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.sum("points").alias("total_points"),
+        F.sum("wins").cast("bigint").alias("wins"),
+        F.sum("podiums").cast("bigint").alias("podiums"),
+        _ratio(F.sum("pos_sum"), F.sum("pos_n")).alias("avg_position"),
+        (-best["s"]).cast("int").alias("best_season"),
+    )
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

@@ -125,6 +125,12 @@ def approx_distinct_drivers_per_season(spark: SparkSession, data_dir: str) -> Da
     return marts.approx_distinct_drivers_per_season(feeds.silver("results"), feeds.race_lookup())
 
 
+def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver across all seasons: seasons raced, totals, mean position, best season."""
+    feeds = FeedFolder(spark, data_dir)
+    return marts.driver_career_summary(feeds.silver("results"), feeds.race_lookup())
+
+
 def lap_time_quantiles_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile lap time per circuit."""
     feeds = FeedFolder(spark, data_dir)

@@ -113,3 +113,44 @@ def test_incremental_batches_dedupe_across_batches_and_replay_idempotently(spark
     # Running again finds no new files and changes nothing.
     inc.run_incremental(lake, "laps", inc.silver_stream(lake, "lap_times", landing), inc.lap_partials)
     assert inc.fold_lap_partials(folders.partial_rows()).first()["total_laps"] == 3
+
+
+def _snapshot(lake, tables):
+    out = {}
+    for layer, name in tables:
+        df = lake.read(layer, name)
+        out[(layer, name)] = rows(df.toPandas(), df.columns)
+    return out
+
+
+def test_full_build_rerun_changes_no_table(spark, odd):
+    from paddock.plans.daily import build_racing_lake
+    from paddock.plans.gold import GOLD_TABLES
+
+    lake = _lake(spark, "build")
+    build_racing_lake(lake, odd)
+    names = [("gold", t) for t in GOLD_TABLES] + [("silver", t) for t in silver_jobs.APPEND_FEEDS] + [
+        ("silver", "driver_scd2"),
+        ("silver", "constructor_scd2"),
+    ]
+    locations = {n: lake.location(*n) for n in names}
+    before = _snapshot(lake, names)
+    build_racing_lake(lake, odd)
+    assert {n: lake.location(*n) for n in names} == locations
+    assert _snapshot(lake, names) == before
+
+
+def test_daily_run_rerun_for_same_date_changes_nothing(spark, odd):
+    from paddock.plans.daily import daily_run, seed_lake
+
+    feeds = FeedFolder(spark, odd)
+    day = feeds.last_load_date("lap_times")
+    lake = _lake(spark, "daily")
+    seed_lake(lake, FeedFolder(spark, odd, through=day - dt.timedelta(days=1)))
+    upto = FeedFolder(spark, odd, through=day)
+    daily_run(lake, upto, day)
+    names = [("silver", t) for t in silver_jobs.APPEND_FEEDS] + [("silver", "driver_scd2"), ("silver", "constructor_scd2"), ("gold", "driver_performance")]
+    before = _snapshot(lake, names)
+    gained = {r["table_name"]: r["rows_added"] for r in daily_run(lake, upto, day).collect()}
+    assert set(gained.values()) == {0}
+    assert _snapshot(lake, names) == before

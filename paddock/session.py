@@ -27,14 +27,18 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "paddock", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the racing jobs expect (UTC, adaptive execution)."""
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-    )
+def build_session(
+    master: str | None = "local[*]", app: str = "paddock", shuffle_partitions: int | None = None
+) -> SparkSession:
+    """A session with the settings the racing jobs expect (UTC, adaptive execution).
+
+    Pass ``master=None`` under ``spark-submit`` so the cluster's master is used.
+    """
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g")
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
     if shuffle_partitions:

@@ -174,14 +174,21 @@ def circuit_insights(pits: DataFrame, laps: DataFrame, results: DataFrame, looku
 def consolidated_race_data(pits: DataFrame, laps: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Per race and driver: pit and lap measures beside every qualifying entry.
 
-    The two summaries have one row per key and are merged first; qualifying
-    rows are not aggregated, so a key with k entries gives k rows.  NULL keys
-    never match.
+    The two summaries have one row per key and are merged first, then
+    written once to the checkpoint folder.  Qualifying rows are not
+    aggregated, so a key with k entries gives k rows; one key may hold a
+    large share of them.  The full outer join is therefore done as a left
+    join of qualifying to the measures (a join adaptive execution splits
+    when a key, or the NULL key, is hot) plus the measures whose key has no
+    qualifying entry (an anti join against the distinct qualifying keys).
+    NULL keys never match.
     """
     keys = ["race_id", "driver_id"]
-    measures = full_outer_merge([pitstop_summary(pits), lap_summary(laps)], keys)
+    measures = full_outer_merge([pitstop_summary(pits), lap_summary(laps)], keys).checkpoint()
     q = qualifying.select("race_id", "driver_id", "constructor_id", "position")
-    return full_outer_merge([measures, q], keys).select(
+    with_entries = q.join(measures, keys, "left")
+    without_entries = measures.join(q.select(*keys).distinct(), keys, "left_anti")
+    return with_entries.unionByName(without_entries, allowMissingColumns=True).select(
         "race_id",
         "driver_id",
         "total_pitstops",

@@ -6,7 +6,7 @@ WITH laps AS (
   FROM laps WHERE race_id IS NOT NULL GROUP BY race_id
 )
 SELECT b.race_id, b.first_load, b.last_load,
-       count(CASE WHEN CAST(l.ingestion_date AS DATE) > CAST(b.first_load AS DATE) THEN 1 END) AS late_rows
+       count(CASE WHEN CAST(timezone('UTC', l.ingestion_date) AS DATE) > CAST(timezone('UTC', b.first_load) AS DATE) THEN 1 END) AS late_rows
 FROM bounds b JOIN laps l ON l.race_id = b.race_id
 GROUP BY b.race_id, b.first_load, b.last_load
-HAVING count(CASE WHEN CAST(l.ingestion_date AS DATE) > CAST(b.first_load AS DATE) THEN 1 END) > 0
+HAVING count(CASE WHEN CAST(timezone('UTC', l.ingestion_date) AS DATE) > CAST(timezone('UTC', b.first_load) AS DATE) THEN 1 END) > 0

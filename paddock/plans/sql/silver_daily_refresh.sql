@@ -3,42 +3,42 @@ SELECT DISTINCT circuitId AS circuit_id, circuitRef AS circuit_ref, name, locati
 FROM circuits
 WHERE NOT ("circuitId" IS NULL AND "circuitRef" IS NULL AND "name" IS NULL AND "location" IS NULL AND "country" IS NULL AND "lat" IS NULL AND "lng" IS NULL AND "alt" IS NULL AND "url" IS NULL)
   AND lat BETWEEN -90 AND 90 AND NOT isnan(lat) AND lng BETWEEN -180 AND 180 AND NOT isnan(lng)
-  AND CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying))
+  AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'races' AS table_name, count(*) AS rows_added FROM (
 SELECT DISTINCT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END AS race_timestamp, ingestion_date
 FROM races
 WHERE NOT ("raceId" IS NULL AND "year" IS NULL AND "round" IS NULL AND "circuitId" IS NULL AND "name" IS NULL AND "date" IS NULL AND "time" IS NULL AND "url" IS NULL)
-  AND CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying))
+  AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'results' AS table_name, count(*) AS rows_added FROM (
 SELECT DISTINCT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number, grid, position, positionText AS position_text, positionOrder AS position_order, points, laps, time, milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed, ingestion_date
 FROM results
 WHERE NOT ("resultId" IS NULL AND "raceId" IS NULL AND "driverId" IS NULL AND "constructorId" IS NULL AND "number" IS NULL AND "grid" IS NULL AND "position" IS NULL AND "positionText" IS NULL AND "positionOrder" IS NULL AND "points" IS NULL AND "laps" IS NULL AND "time" IS NULL AND "milliseconds" IS NULL AND "fastestLap" IS NULL AND "rank" IS NULL AND "fastestLapTime" IS NULL AND "fastestLapSpeed" IS NULL AND "statusId" IS NULL)
-  AND CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying))
+  AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'pit_stops' AS table_name, count(*) AS rows_added FROM (
-SELECT DISTINCT raceId AS race_id, driverId AS driver_id, stop, lap, CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN CAST(CAST(ingestion_date AS DATE) AS TIMESTAMP) + CAST(time AS INTERVAL) END AS time, CASE WHEN regexp_full_match(duration, '[0-9]+(\.[0-9]+)?') THEN CAST(duration AS DOUBLE) END AS duration, milliseconds, ingestion_date
+SELECT DISTINCT raceId AS race_id, driverId AS driver_id, stop, lap, CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN CAST(CAST(timezone('UTC', ingestion_date) AS DATE) AS TIMESTAMP) + CAST(time AS INTERVAL) END AS time, CASE WHEN regexp_full_match(duration, '[0-9]+(\.[0-9]+)?') THEN CAST(duration AS DOUBLE) END AS duration, milliseconds, ingestion_date
 FROM pit_stops
 WHERE NOT ("raceId" IS NULL AND "driverId" IS NULL AND "stop" IS NULL AND "lap" IS NULL AND "time" IS NULL AND "duration" IS NULL AND "milliseconds" IS NULL)
-  AND CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying))
+  AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'lap_times' AS table_name, count(*) AS rows_added FROM (
 SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, ingestion_date
 FROM lap_times
 WHERE NOT ("raceId" IS NULL AND "driverId" IS NULL AND "lap" IS NULL AND "position" IS NULL AND "time" IS NULL AND "milliseconds" IS NULL)
-  AND CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying))
+  AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'qualifying' AS table_name, count(*) AS rows_added FROM (
 SELECT DISTINCT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number, position, q1, q2, q3, ingestion_date
 FROM qualifying
 WHERE NOT ("qualifyId" IS NULL AND "raceId" IS NULL AND "driverId" IS NULL AND "constructorId" IS NULL AND "number" IS NULL AND "position" IS NULL AND "q1" IS NULL AND "q2" IS NULL AND "q3" IS NULL)
-  AND CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying))
+  AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'driver_scd2' AS table_name, count(*) AS rows_added FROM (
@@ -62,7 +62,7 @@ d_history AS (
          lead(ingestion_date) OVER (PARTITION BY driver_id ORDER BY ingestion_date) AS end_date
   FROM d_versions
 )
-SELECT * FROM d_marked WHERE CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying)) AND (first_load OR driver_ref IS DISTINCT FROM prev_driver_ref OR name IS DISTINCT FROM prev_name OR dob IS DISTINCT FROM prev_dob OR nationality IS DISTINCT FROM prev_nationality OR number IS DISTINCT FROM prev_number)
+SELECT * FROM d_marked WHERE CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying)) AND (first_load OR driver_ref IS DISTINCT FROM prev_driver_ref OR name IS DISTINCT FROM prev_name OR dob IS DISTINCT FROM prev_dob OR nationality IS DISTINCT FROM prev_nationality OR number IS DISTINCT FROM prev_number)
 )
 UNION ALL
 SELECT 'constructor_scd2' AS table_name, count(*) AS rows_added FROM (
@@ -86,5 +86,5 @@ c_history AS (
          lead(ingestion_date) OVER (PARTITION BY constructor_id ORDER BY ingestion_date) AS end_date
   FROM c_versions
 )
-SELECT * FROM c_marked WHERE CAST(ingestion_date AS DATE) = (SELECT max(d) FROM (SELECT CAST(max(ingestion_date) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM races UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM results UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(max(ingestion_date) AS DATE) AS d FROM qualifying)) AND (first_load OR constructor_ref IS DISTINCT FROM prev_constructor_ref OR name IS DISTINCT FROM prev_name OR nationality IS DISTINCT FROM prev_nationality)
+SELECT * FROM c_marked WHERE CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying)) AND (first_load OR constructor_ref IS DISTINCT FROM prev_constructor_ref OR name IS DISTINCT FROM prev_name OR nationality IS DISTINCT FROM prev_nationality)
 )

@@ -216,6 +216,13 @@ def driver_history_changes_per_load(spark: SparkSession, data_dir: str) -> DataF
     return changes_per_load(rows, feeds.raw("drivers"), DRIVER_KEY, DRIVER_TRACKED)
 
 
+def constructor_history_changes_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per constructors load: teams added, changed and unchanged by it."""
+    feeds = FeedFolder(spark, data_dir)
+    rows = bronze_to_silver_columns(CONSTRUCTORS, feeds.bronze("constructors"))
+    return changes_per_load(rows, feeds.raw("constructors"), CONSTRUCTOR_KEY, CONSTRUCTOR_TRACKED)
+
+
 def driver_merge_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain update-or-insert driver merge replayed over every load."""
     feeds = FeedFolder(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -109,3 +109,13 @@ def rescued_json(originals: dict[str, Column], typed: dict[str, Column]) -> Colu
     ]
     kept = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return F.when(F.size(kept) > 0, F.to_json(F.map_from_entries(kept)))
+
+
+def with_load_stamp(df: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Add ``ingestion_date`` as the load run's timestamp (default: now)."""
+    return df.withColumn("ingestion_date", as_of if as_of is not None else F.current_timestamp())
+
+
+def with_load_date(df: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Add ``ingestion_date`` as the load run's date (default: today)."""
+    return df.withColumn("ingestion_date", F.to_date(as_of) if as_of is not None else F.current_date())

@@ -154,3 +154,59 @@ def test_daily_run_rerun_for_same_date_changes_nothing(spark, odd):
     gained = {r["table_name"]: r["rows_added"] for r in daily_run(lake, upto, day).collect()}
     assert set(gained.values()) == {0}
     assert _snapshot(lake, names) == before
+
+
+def _bronze_rows(df, columns):
+    return rows(df.select(*columns).toPandas(), columns)
+
+
+def test_headerless_csv_binds_by_position(spark, odd):
+    from paddock.plans.bronze import bronze_columns
+    from paddock.plans.inputs import read_feed
+
+    landing_dir = tempfile.mkdtemp(prefix="paddock-csv-")
+    stamp = dt.datetime(2026, 4, 1, 6, 12, tzinfo=UTC)
+    laps = read_feed(spark, odd, "lap_times").drop("ingestion_date")
+    laps.write.mode("append").csv(landing_dir)
+    lake = _lake(spark, "csvpos")
+    stream_to_bronze(lake, FEEDS["lap_times"], Landing(landing_dir, "csv_positional"), as_of=F.lit(stamp))
+    got = lake.read("bronze", "lap_times")
+    cols = [c for c in bronze_columns("lap_times") if c not in ("ingestion_date", "_rescued_data")]
+    blank = " AND ".join(f"`{c}` IS NULL" for c in laps.columns)
+    want = laps.filter(f"NOT ({blank})")
+    assert _bronze_rows(got, cols) == _bronze_rows(want, cols)
+    assert {r[0] for r in got.select("ingestion_date").distinct().collect()} == {stamp.replace(tzinfo=None)}
+
+
+def from_parquet_count(spark, odd):
+    from paddock.plans.inputs import FeedFolder as Folder
+
+    return Folder(spark, odd).bronze("pit_stops").count()
+
+
+def test_multiline_json_pit_stops_match_the_parquet_landing(spark, odd):
+    from paddock.plans.bronze import bronze_columns, parquet_landing
+    from paddock.plans.inputs import read_feed
+
+    # The pit-stop table written out as multi-line JSON: each file one array of objects.
+    landing_dir = tempfile.mkdtemp(prefix="paddock-json-")
+    pits = read_feed(spark, odd, "pit_stops")
+    objects = pits.select(
+        F.to_json(F.struct(*pits.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("o")
+    )
+    arrays = (
+        objects.repartition(3)
+        .groupBy(F.spark_partition_id().alias("p"))
+        .agg(F.concat(F.lit("[\n"), F.array_join(F.collect_list("o"), ",\n"), F.lit("\n]")).alias("value"))
+    )
+    # One folder per array, so every file holds exactly one JSON document.
+    arrays.select("p", "value").write.mode("append").partitionBy("p").text(landing_dir)
+    from_json = _lake(spark, "jsonml")
+    stream_to_bronze(from_json, FEEDS["pit_stops"], Landing(landing_dir, "json_multiline"))
+    assert from_json.read("bronze", "pit_stops").count() == from_parquet_count(spark, odd)
+    from_parquet = _lake(spark, "pq")
+    stream_to_bronze(from_parquet, FEEDS["pit_stops"], parquet_landing(odd, "pit_stops"))
+    cols = bronze_columns("pit_stops")
+    assert _bronze_rows(from_json.read("bronze", "pit_stops"), cols) == _bronze_rows(
+        from_parquet.read("bronze", "pit_stops"), cols
+    )

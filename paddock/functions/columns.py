@@ -8,8 +8,6 @@ converted to UTC days through epoch microseconds.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +72,6 @@ def normalize_time(position: str | Column, time: str | Column) -> Column:
     return F.when(_col(position) == 1, t).otherwise(F.substring(t, 2, 2_147_483_647))
 
 
-def all_null(columns: list[str]) -> Column:
-    """True when every listed column is NULL (a blank record)."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns])
-
-
-def not_blank(columns: list[str]) -> Column:
-    """True when at least one listed column holds a value."""
-    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
-
-
 def valid_coordinates(lat: str | Column, lon: str | Column) -> Column:
     """Latitude in [-90, 90] and longitude in [-180, 180]; NULL and NaN fail."""
     la, lo = _col(lat), _col(lon)

@@ -111,11 +111,16 @@ def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024
     )
     marts.normalized_results(source.silver("results")).createOrReplaceTempView(f"{lake.namespace}_normalized_results")
     frames = gold_frames(source)
-    for name in GOLD_TABLES:
+
+    def publish(name: str) -> None:
         lake.overwrite(frames[name](), "gold", name)
-    for name, key in CLUSTER_KEYS.items():
-        lake.compact("gold", name, target_bytes)
-        lake.cluster("gold", name, key, target_bytes)
+        if name in CLUSTER_KEYS:
+            lake.compact("gold", name, target_bytes)
+            lake.cluster("gold", name, CLUSTER_KEYS[name], target_bytes)
+
+    # The four tables are independent; their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        list(pool.map(publish, GOLD_TABLES))
 
 
 def racing_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

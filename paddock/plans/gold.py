@@ -8,6 +8,7 @@ stored gold table and returns the stored table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ def gold_frames(feeds) -> dict[str, Callable[[], DataFrame]]:
 
 
 def refresh_gold(lake: Lake, feeds, tables: tuple[str, ...] = GOLD_TABLES) -> None:
-    """Overwrite each named gold table with its recomputed rows."""
+    """Overwrite each named gold table with its recomputed rows (independent jobs, run together)."""
     frames = gold_frames(feeds)
-    for name in tables:
-        lake.overwrite(frames[name](), "gold", name)
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(lambda name: lake.overwrite(frames[name](), "gold", name), tables))
 
 
 def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

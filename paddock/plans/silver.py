@@ -223,7 +223,7 @@ def constructor_history_changes_per_load(spark: SparkSession, data_dir: str) ->
     return changes_per_load(rows, feeds.raw("constructors"), CONSTRUCTOR_KEY, CONSTRUCTOR_TRACKED)
 
 
-def driver_merge_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def plain_driver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain update-or-insert driver merge replayed over every load."""
     feeds = FeedFolder(spark, data_dir)
     rows = refined_drivers(feeds.bronze("drivers"))

@@ -78,8 +78,8 @@ def apply_history_load(history: DataFrame, load: DataFrame, key: str, tracked: t
 
     A key with no current row gets one; a key whose current row differs is
     closed at the load stamp and gets a new current row; equal and absent
-    keys are untouched.  ``load`` may hold several stamps; they are applied
-    as one load each only if the caller splits them, so pass one load.
+    keys are untouched.  ``load`` must hold a single load (one stamp); apply
+    several loads one after another, oldest first.
     """
     chosen = chosen_per_load(load, key, tracked)
     current = history.filter(F.col("is_current")).select(key, *[F.col(c).alias(f"_h_{c}") for c in tracked])

@@ -132,9 +132,17 @@ class Lake:
 
     # -- layout --------------------------------------------------------------
     def file_stats(self, layer: str, table: str) -> tuple[int, int]:
-        """(number of data files, total bytes) of a table's current version."""
-        files = self.read(layer, table).select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-        row = files.groupBy("p").agg(F.max("s").alias("s")).agg(F.count("*"), F.sum("s")).first()
+        """(number of data files, total bytes) of a table's current version.
+
+        A file listing only: no row of the table is read.
+        """
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(self.location(layer, table))
+        )
+        row = listing.agg(F.count("*"), F.sum("length")).first()
         return int(row[0] or 0), int(row[1] or 0)
 
     def compact(self, layer: str, table: str, target_bytes: int) -> tuple[int, int]:

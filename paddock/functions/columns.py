@@ -107,3 +107,27 @@ def with_load_stamp(df: DataFrame, as_of: Column | None = None) -> DataFrame:
 def with_load_date(df: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Add ``ingestion_date`` as the load run's date (default: today)."""
     return df.withColumn("ingestion_date", F.to_date(as_of) if as_of is not None else F.current_date())
+
+
+def z_order(values: list[tuple[str | Column, float, float]], bits: int = 16) -> Column:
+    """A Z-order (Morton) key interleaving the bits of several numeric columns.
+
+    Each entry is (column, low, high): the column is scaled from [low, high]
+    to an integer of ``bits`` bits, and bit b of column i lands at position
+    ``b * len(values) + i``.  Sorting by the key keeps rows close in every
+    column close in storage.  NULL values take the lowest cell.
+    """
+    n = len(values)
+    if n * bits > 62:
+        raise ValueError("too many bits for a 64-bit key")
+    top = (1 << bits) - 1
+    scaled = []
+    for c, low, high in values:
+        span = max(float(high) - float(low), 1e-300)
+        cell = F.floor((_col(c).cast("double") - F.lit(float(low))) / F.lit(span) * F.lit(top)).cast("long")
+        scaled.append(F.coalesce(F.greatest(F.lit(0), F.least(F.lit(top), cell)), F.lit(0)))
+    key = F.lit(0).cast("long")
+    for b in range(bits):
+        for i, v in enumerate(scaled):
+            key = key + F.shiftleft(F.shiftright(v, b).bitwiseAND(F.lit(1)), b * n + i)
+    return key

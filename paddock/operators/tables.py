@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.functions.columns import z_order
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -159,14 +161,28 @@ class Lake:
         self.overwrite(self.read(layer, table).repartition(want), layer, table)
         return before, self.file_stats(layer, table)[0]
 
-    def cluster(self, layer: str, table: str, column: str, target_bytes: int) -> None:
+    def cluster(self, layer: str, table: str, column: str | list[str], target_bytes: int) -> None:
         """Rewrite a table range-partitioned and sorted by ``column``.
 
         Each file then holds a disjoint key range (NULL keys all in the first
-        file), so Parquet min/max statistics let scans skip files.
+        file), so Parquet min/max statistics let scans skip files.  Several
+        numeric columns are clustered together by their Z-order key, whose
+        scaling bounds come from one small min/max aggregate.
         """
         _, total = self.file_stats(layer, table)
         want = max(1, math.ceil(total / max(1, target_bytes)))
         df = self.read(layer, table)
-        clustered = df.repartitionByRange(want, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
+        columns = [column] if isinstance(column, str) else list(column)
+        if len(columns) == 1:
+            key = F.col(columns[0])
+        else:
+            bounds = df.agg(*[F.min(c) for c in columns], *[F.max(c) for c in columns]).first()
+            n = len(columns)
+            key = z_order([(c, bounds[i] or 0, bounds[n + i] or 0) for i, c in enumerate(columns)])
+        clustered = (
+            df.withColumn("_cluster_key", key)
+            .repartitionByRange(want, F.col("_cluster_key").asc_nulls_first())
+            .sortWithinPartitions("_cluster_key")
+            .drop("_cluster_key")
+        )
         self.overwrite(clustered, layer, table)

@@ -210,3 +210,22 @@ def test_multiline_json_pit_stops_match_the_parquet_landing(spark, odd):
     assert _bronze_rows(from_json.read("bronze", "pit_stops"), cols) == _bronze_rows(
         from_parquet.read("bronze", "pit_stops"), cols
     )
+
+
+def test_z_order_clustering_narrows_both_columns(spark):
+    lake = _lake(spark, "zorder")
+    df = spark.range(0, 40000).select((F.col("id") % 200).alias("a"), (F.col("id") * 7 % 200).alias("b"), "id")
+    lake.overwrite(df.repartition(8), "gold", "t")
+    before = rows(lake.read("gold", "t").toPandas(), ["a", "b", "id"])
+    lake.cluster("gold", "t", ["a", "b"], 64 * 1024)
+    assert rows(lake.read("gold", "t").toPandas(), ["a", "b", "id"]) == before
+    spans = (
+        lake.read("gold", "t")
+        .groupBy(F.col("_metadata.file_path"))
+        .agg((F.max("a") - F.min("a")).alias("sa"), (F.max("b") - F.min("b")).alias("sb"))
+        .collect()
+    )
+    assert len(spans) > 2
+    # Every file covers well under the full range in at least one column, most in both.
+    assert all(min(r["sa"], r["sb"]) < 150 for r in spans)
+    assert sum(r["sa"] + r["sb"] for r in spans) / len(spans) < 2 * 199

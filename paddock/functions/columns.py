@@ -86,17 +86,28 @@ def bad_coordinate(value: str | Column, bound: float) -> Column:
     return v.isNull() | F.isnan(v) | ~v.between(-bound, bound)
 
 
+def lost_text(originals: dict[str, Column], typed: dict[str, Column]) -> Column:
+    """A map of the fields whose non-NULL text became NULL when typed, to that text."""
+    entries = [
+        F.when(originals[k].isNotNull() & typed[k].isNull(), F.struct(F.lit(k).alias("key"), originals[k].alias("value")))
+        for k in sorted(originals)
+    ]
+    return F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
+
+
+def rescued_text(*maps: Column) -> Column:
+    """JSON object text of the merged rescue maps, keys sorted; NULL when all are empty."""
+    merged = maps[0] if len(maps) == 1 else F.map_concat(*maps)
+    ordered = F.map_from_entries(F.array_sort(F.map_entries(merged)))
+    return F.when(F.size(merged) > 0, F.to_json(ordered))
+
+
 def rescued_json(originals: dict[str, Column], typed: dict[str, Column]) -> Column:
     """A JSON object of the fields whose non-NULL text became NULL when typed.
 
     Keys are sorted, values are the original text; NULL when nothing was lost.
     """
-    entries = [
-        F.when(originals[k].isNotNull() & typed[k].isNull(), F.struct(F.lit(k).alias("key"), originals[k].alias("value")))
-        for k in sorted(originals)
-    ]
-    kept = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return F.when(F.size(kept) > 0, F.to_json(F.map_from_entries(kept)))
+    return rescued_text(lost_text(originals, typed))
 
 
 def with_load_stamp(df: DataFrame, as_of: Column | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.functions.columns import at_clock_time, plain_decimal, rescued_json, utc_day
+from paddock.functions.columns import at_clock_time, lost_text, plain_decimal, rescued_text, utc_day
 
 STAMP = "ingestion_date"
 RESCUED = "_rescued_data"
@@ -211,33 +211,33 @@ def conform(feed: Feed, landed: DataFrame, by_position: bool = False) -> DataFra
     return landed.select(*payload, stamp)
 
 
-def to_bronze(feed: Feed, rows: DataFrame, as_of: Column | None = None) -> DataFrame:
+def to_bronze(feed: Feed, rows: DataFrame, as_of: Column | None = None, rescued: Column | None = None) -> DataFrame:
     """Bronze rows from conformed feed rows: typed, derived, blanks dropped.
 
     Works on batch and streaming frames alike; it only uses row-wise
-    expressions.  ``as_of`` replaces the load stamp when given.
+    expressions.  ``as_of`` replaces the load stamp when given.  ``rescued``
+    is a map of text the reader already set aside (unknown or unfit fields);
+    it is merged with text lost while typing into ``_rescued_data``.
     """
     if as_of is not None:
         rows = rows.withColumn(STAMP, as_of)
-    rows = rows.filter(~blank_record(feed))
-    rescued = F.lit(None).cast("string")
+    keep = ~blank_record(feed)
+    if rescued is not None:
+        # A record holding only unknown fields is not blank: its text is kept.
+        keep = keep | (F.size(rescued) > 0)
+    rows = rows.filter(keep)
+    maps = [rescued] if rescued is not None else []
+    typed: dict[str, Column] = {}
     if feed.name == "pit_stops":
         typed = {
             "duration": plain_decimal("duration"),
             "time": at_clock_time(utc_day(STAMP), "time"),
         }
-        rescued = rescued_json({k: F.col(k) for k in typed}, typed)
-        rows = rows.select(
-            *[typed[c].alias(c) if c in typed else F.col(c) for c in feed.columns],
-            F.col(STAMP),
-            rescued.alias(RESCUED),
-        )
-        return rows
-    if feed.name == "races":
-        return rows.select(
-            *feed.columns, STAMP, at_clock_time("date", "time").alias("timestamp"), rescued.alias(RESCUED)
-        )
-    return rows.select(*feed.columns, STAMP, rescued.alias(RESCUED))
+        maps.insert(0, lost_text({k: F.col(k) for k in typed}, typed))
+    text = rescued_text(*maps) if maps else F.lit(None).cast("string")
+    payload = [typed[c].alias(c) if c in typed else F.col(c) for c in feed.columns]
+    derived = [at_clock_time("date", "time").alias("timestamp")] if feed.name == "races" else []
+    return rows.select(*payload, F.col(STAMP), *derived, text.alias(RESCUED))
 
 
 def bronze_to_silver_columns(feed: Feed, bronze: DataFrame) -> DataFrame:

@@ -16,11 +16,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.tables import Lake
 from paddock.sources.feeds import Feed, conform, to_bronze
+from paddock.sources.json_rescue import RESCUE_MAP, json_records, typed_with_rescue
 from paddock.sources.schemas import LANDING_READERS, stored_schema
 
 
@@ -32,6 +34,8 @@ class Landing:
     landing_format: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    # JSON only: keep unknown fields, unfit values and unparsable records in _rescued_data.
+    rescue: bool = False
 
 
 def landed_stream(spark: SparkSession, landing: Landing, schema) -> DataFrame:
@@ -70,6 +74,19 @@ def reader_schema(feed: Feed, stored: StructType) -> StructType:
     )
 
 
+def rescued_json_stream(spark: SparkSession, feed: Feed, landing: Landing, as_of: Column | None = None) -> DataFrame:
+    """Bronze rows of a JSON landing read as text, so nothing that does not fit is lost."""
+    multiline = landing.landing_format == "json_multiline"
+    reader = spark.readStream.format("text").option("wholetext", str(multiline).lower())
+    if landing.file_glob:
+        reader = reader.option("pathGlobFilter", landing.file_glob)
+    if landing.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(landing.max_files_per_trigger))
+    records = json_records(reader.load(landing.path), multiline)
+    rows = typed_with_rescue(records, feed)
+    return to_bronze(feed, rows, as_of, rescued=F.col(RESCUE_MAP))
+
+
 def current_generation(lake: Lake, feed: Feed) -> str | None:
     """The generation folder the bronze table reads, if the table exists."""
     if not lake.exists("bronze", feed.name):
@@ -112,9 +129,12 @@ def start_bronze_load(
     """
     spark = lake.spark
     gen = generation or current_generation(lake, feed) or f"{lake.home('bronze', feed.name)}/gen-{uuid.uuid4().hex[:8]}"
-    schema = reader_schema(feed, feed_schema(lake, feed, landing))
-    rows = conform(feed, landed_stream(spark, landing, schema), by_position=landing.landing_format == "csv_positional")
-    bronze = to_bronze(feed, rows, as_of)
+    if landing.rescue and landing.landing_format.startswith("json"):
+        bronze = rescued_json_stream(spark, feed, landing, as_of)
+    else:
+        schema = reader_schema(feed, feed_schema(lake, feed, landing))
+        rows = conform(feed, landed_stream(spark, landing, schema), by_position=landing.landing_format == "csv_positional")
+        bronze = to_bronze(feed, rows, as_of)
     query = (
         bronze.writeStream.format("parquet")
         .queryName(f"{lake.namespace}_bronze_{feed.name}")

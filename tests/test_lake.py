@@ -229,3 +229,43 @@ def test_z_order_clustering_narrows_both_columns(spark):
     # Every file covers well under the full range in at least one column, most in both.
     assert all(min(r["sa"], r["sb"]) < 150 for r in spans)
     assert sum(r["sa"] + r["sb"] for r in spans) / len(spans) < 2 * 199
+
+
+def test_json_rescue_keeps_unknown_fields_unfit_values_and_broken_records(spark):
+    landing_dir = tempfile.mkdtemp(prefix="paddock-rescue-")
+    # Made-up feed lines for the test: a clean row, a row with an unknown field and
+    # an unfit grid value, a blank record and a line that is not JSON.
+    lines = [
+        '{"resultId": 1, "raceId": 10, "grid": 3, "points": 25.0, "ingestion_date": "2026-01-05T06:08:00Z"}',
+        '{"resultId": 2, "raceId": 10, "grid": "x", "extra": 5, "ingestion_date": "2026-01-05T06:08:00Z"}',
+        '{"ingestion_date": "2026-01-05T06:08:00Z"}',
+        '{"resultId": 3, "raceId": ',
+    ]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{landing_dir}/part")
+    lake = _lake(spark, "rescue")
+    stream_to_bronze(lake, FEEDS["results"], Landing(f"{landing_dir}/part", "json", rescue=True))
+    got = {r["resultId"]: r for r in lake.read("bronze", "results").collect()}
+    assert set(got) == {1, 2, None}
+    assert got[1]["_rescued_data"] is None and got[1]["grid"] == 3
+    assert got[2]["grid"] is None and got[2]["_rescued_data"] == '{"extra":"5","grid":"x"}'
+    assert got[None]["_rescued_data"] == '{"_corrupt_record":"{\\"resultId\\": 3, \\"raceId\\": "}'
+
+
+def test_multiline_json_rescue_reads_arrays_and_single_objects(spark):
+    landing_dir = tempfile.mkdtemp(prefix="paddock-rescue-ml-")
+    # Made-up pit-stop files for the test: one array of two stops, one bare object.
+    files = [
+        '[{"raceId": 1, "driverId": 2, "stop": 1, "duration": "23.5", "time": "14:00:00"},\n'
+        ' {"raceId": 1, "driverId": 2, "stop": 2, "duration": "1:02.345", "time": "14:30:00"}]',
+        '{"raceId": 1, "driverId": 3, "stop": 1, "duration": "20.1", "time": "bad", "pitLane": "A"}',
+    ]
+    lake = _lake(spark, "rescue_ml")
+    stamp = dt.datetime(2026, 3, 1, 6, 10, tzinfo=UTC)
+    for body in files:
+        spark.createDataFrame([(body,)], "value string").coalesce(1).write.mode("append").text(landing_dir)
+        stream_to_bronze(lake, FEEDS["pit_stops"], Landing(landing_dir, "json_multiline", rescue=True), as_of=F.lit(stamp))
+    got = {(r["driverId"], r["stop"]): r for r in lake.read("bronze", "pit_stops").collect()}
+    assert set(got) == {(2, 1), (2, 2), (3, 1)}
+    assert got[(2, 1)]["duration"] == 23.5 and got[(2, 1)]["_rescued_data"] is None
+    assert got[(2, 2)]["_rescued_data"] == '{"duration":"1:02.345"}'
+    assert got[(3, 1)]["_rescued_data"] == '{"pitLane":"A","time":"bad"}'

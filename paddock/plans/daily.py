@@ -72,14 +72,14 @@ def _catch_up_feed(lake: Lake, feed: str, applied: DataFrame) -> list[dt.date]:
     return todo
 
 
-def catch_up_silver(lake: Lake, parallel: int = 4) -> dict[str, int]:
+def catch_up_silver(lake: Lake, parallel: int = 8) -> dict[str, int]:
     """Apply every bronze load date not yet in silver, for all feeds; returns dates applied per feed.
 
     Cleaning many dates at once equals cleaning them one by one, oldest
     first, because the load stamp is part of every compared row; the
     histories are rebuilt from every load, which equals merging them in
     order.  Feeds are independent, so their jobs are submitted from a few
-    threads at once.  The load log is written last, in one append; a run
+    threads at once (one per feed).  The load log is written last, in one append; a run
     that stops before it is repaired by the next, which skips rows already
     stored for the dates it redoes.
     """

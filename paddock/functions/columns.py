@@ -17,6 +17,8 @@ MICROS_PER_DAY = 86_400_000_000
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 # A wall-clock time of day, HH:MM:SS on a 24-hour clock.
 CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# A lap or qualifying time, M:SS.fff (minutes, seconds, milliseconds).
+LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,6 +47,17 @@ def clock_seconds(text: str | Column) -> Column:
     return F.when(t.rlike(CLOCK_TIME), secs)
 
 
+def lap_time_ms(text: str | Column) -> Column:
+    """Milliseconds of an ``M:SS.fff`` time; NULL for ``\\N``, empty or other text."""
+    t = _col(text)
+    ms = (
+        F.regexp_extract(t, LAP_TIME, 1).cast("long") * 60000
+        + F.regexp_extract(t, LAP_TIME, 2).cast("long") * 1000
+        + F.regexp_extract(t, LAP_TIME, 3).cast("long")
+    )
+    return F.when(t.rlike(LAP_TIME), ms)
+
+
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

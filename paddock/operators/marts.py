@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import normalize_time
+from paddock.functions.columns import lap_time_ms, normalize_time
 from paddock.sources.feeds import STAMP
 
 
@@ -126,6 +126,26 @@ def driver_career_summary(results: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Per race and driver: best qualifying time, the race's pole time and the gap, in ms.
+
+    The best time is the fastest valid ``M:SS.fff`` time over the driver's
+    q1, q2 and q3 in every entry for that race.  The pole is a per-race
+    minimum (a partial aggregation), joined back rather than computed in a
+    window, so a race with very many entries is not gathered in one task.
+    """
+    best = (
+        qualifying.filter(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
+        .select("race_id", "driver_id", F.least(*[lap_time_ms(q) for q in ("q1", "q2", "q3")]).alias("t"))
+        .groupBy("race_id", "driver_id")
+        .agg(F.min("t").alias("best_ms"))
+    )
+    pole = best.groupBy("race_id").agg(F.min("best_ms").alias("pole_ms"))
+    return best.join(pole, "race_id").select(
+        "race_id", "driver_id", "best_ms", "pole_ms", (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms")
+    )
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

@@ -132,6 +132,11 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.driver_career_summary(feeds.silver("results"), feeds.race_lookup())
 
 
+def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and driver: best qualifying time, pole time and the gap in milliseconds."""
+    return marts.qualifying_gap_to_pole(FeedFolder(spark, data_dir).silver("qualifying"))
+
+
 def lap_time_quantiles_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile lap time per circuit."""
     feeds = FeedFolder(spark, data_dir)

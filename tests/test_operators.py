@@ -135,3 +135,25 @@ def test_race_lookup_takes_latest_row(spark):
     )
     got = {r["race_id"]: (r["season"], r["circuit_id"]) for r in marts.race_lookup(races).collect()}
     assert got == {1: (2021, 4), 2: (2019, 6)}
+
+
+def test_lap_time_parsing(spark):
+    from paddock.functions.columns import lap_time_ms
+
+    df = spark.createDataFrame([("1:23.456",), ("\\N",), ("",), (None,), ("12:05.001",), ("1:75.000",)], "q string")
+    assert [r[0] for r in df.select(lap_time_ms("q")).collect()] == [83456, None, None, None, 725001, None]
+
+
+def test_gap_to_pole_spans_all_entries(spark):
+    q = spark.createDataFrame(
+        [(1, 1, "1:30.000", "1:29.500", None), (1, 1, "1:31.000", None, None), (1, 2, "1:29.900", "\\N", ""),
+         (1, 3, "\\N", None, None), (2, 4, None, None, None)],
+        "race_id long, driver_id long, q1 string, q2 string, q3 string",
+    )
+    got = {(r["race_id"], r["driver_id"]): (r["best_ms"], r["pole_ms"], r["gap_ms"]) for r in marts.qualifying_gap_to_pole(q).collect()}
+    assert got == {
+        (1, 1): (89500, 89500, 0),
+        (1, 2): (89900, 89500, 400),
+        (1, 3): (None, 89500, None),
+        (2, 4): (None, None, None),
+    }

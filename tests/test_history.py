@@ -131,3 +131,47 @@ def test_upsert_latest_equals_merging_load_by_load(spark, odd):
     cols = bulk.columns
     assert rows(bulk.toPandas(), cols) == rows(table.toPandas(), cols)
     assert bulk.count() == rows_df.filter(F.col("result_id").isNotNull()).select("result_id").distinct().count()
+
+
+def test_as_of_after_last_load_gives_current_rows(spark, odd):
+    from paddock.plans import silver as silver_jobs
+
+    feeds = FeedFolder(spark, odd)
+    history = feeds.driver_history()
+    current = history.filter("is_current").select("driver_id", "driver_ref", "name", "dob", "nationality", "number", "start_date")
+    later = dt.datetime(2030, 1, 1, tzinfo=UTC)
+    as_of = silver_jobs.driver_history_as_of(spark, odd, later)
+    cols = as_of.columns
+    assert rows(as_of.toPandas(), cols) == rows(current.toPandas(), cols)
+    before_any = silver_jobs.driver_history_as_of(spark, odd, dt.datetime(2020, 1, 1, tzinfo=UTC))
+    assert before_any.count() == 0
+    # One row per driver at any moment.
+    mid = silver_jobs.driver_history_as_of(spark, odd, dt.datetime(2026, 6, 1, tzinfo=UTC))
+    assert mid.count() == mid.select("driver_id").distinct().count()
+
+
+def test_random_loads_rebuild_equals_load_by_load(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    names = st.sampled_from(["A", "B", "b", "B ", None])
+    row = st.tuples(st.integers(1, 4), names, names)
+    loads = st.lists(st.lists(row, min_size=0, max_size=6), min_size=1, max_size=5)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(loads)
+    def check(batches):
+        data = []
+        for day, batch in enumerate(batches):
+            stamp = dt.datetime(2026, 1, 5 + day, 6, tzinfo=UTC)
+            data += [(k, "ref", name, nat, stamp) for k, name, nat in batch]
+        df = spark.createDataFrame(data, SCHEMA) if data else spark.createDataFrame([], SCHEMA)
+        bulk = history_from_loads(df, CONSTRUCTOR_KEY, CONSTRUCTOR_TRACKED).select(
+            *history_columns(CONSTRUCTOR_KEY, CONSTRUCTOR_TRACKED)
+        )
+        seq = _sequential(spark, df, CONSTRUCTOR_KEY, CONSTRUCTOR_TRACKED, apply_history_load)
+        cols = bulk.columns
+        assert rows(bulk.toPandas(), cols) == rows(seq.select(*cols).toPandas(), cols)
+        _history_laws(bulk, CONSTRUCTOR_KEY)
+
+    check()

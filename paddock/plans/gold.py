@@ -122,8 +122,10 @@ def constructor_standings_named(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct drivers with results per season, within about 1 % standard error."""
     feeds = FeedFolder(spark, data_dir)
-    # Removing exact copies does not change a distinct count, so silver rows serve.
-    return marts.approx_distinct_drivers_per_season(feeds.silver("results"), feeds.race_lookup())
+    # Exact copies do not change a distinct count, so the non-blank feed rows are
+    # sketched directly, without the full-row shuffle that removing copies costs.
+    results = feeds.bronze("results").select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+    return marts.approx_distinct_drivers_per_season(results, feeds.race_lookup())
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:

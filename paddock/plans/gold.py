@@ -186,7 +186,7 @@ def gold_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128
     return out
 
 
-def gold_clustering(spark: SparkSession, data_dir: str, target_bytes: int = 16 * 1024) -> DataFrame:
+def gold_clustering(spark: SparkSession, data_dir: str, target_bytes: int = 4 * 1024) -> DataFrame:
     """Store the three summaries clustered by id; report each file's id range and rows."""
     lake = run_lake(spark, "gold_clustering")
     feeds = FeedFolder(spark, data_dir)

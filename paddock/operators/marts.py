@@ -149,11 +149,13 @@ def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 
-    NULL keys never match.  Rows with a NULL key also carry a per-row spread
-    value in an extra join column, so they are hashed across partitions
-    instead of all landing in the one partition NULL hashes to; rows with
-    full keys carry a constant there and match as usual.  Each frame is read
-    once: no branch is split off and recomputed.
+    NULL keys never match.  Rows with a NULL key also carry a spread value
+    (a hash of the whole row) in an extra join column, so they are hashed
+    across partitions instead of all landing in the one partition NULL
+    hashes to; rows with full keys carry a constant there and match as
+    usual.  The value is deterministic, so a recomputed task after a lost
+    executor sends every row where it went before.  Each frame is read once:
+    no branch is split off and recomputed.
     """
     any_null = None
     for k in keys:
@@ -161,9 +163,7 @@ def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     on = [*keys, NULL_KEY_SPREAD]
     joined = None
     for df in frames:
-        tagged = df.withColumn(
-            NULL_KEY_SPREAD, F.when(any_null, F.monotonically_increasing_id()).otherwise(F.lit(-1))
-        )
+        tagged = df.withColumn(NULL_KEY_SPREAD, F.when(any_null, F.xxhash64(*df.columns)).otherwise(F.lit(-1)))
         joined = tagged if joined is None else joined.join(tagged, on, "full")
     return joined.drop(NULL_KEY_SPREAD)
 

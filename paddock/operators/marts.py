@@ -16,7 +16,7 @@ join, with skew splitting for hot races.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms, normalize_time
@@ -146,6 +146,38 @@ def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     )
 
 
+def driver_season_standings(performance: DataFrame) -> DataFrame:
+    """Drivers ranked within each season by total points, then wins (ties share a place).
+
+    Ranking is done over score levels, not drivers: drivers are first
+    counted per (season, points, wins) with a partial aggregation, the
+    window runs over those few levels per season, and the place is joined
+    back.  A season with very many drivers therefore never sends all of its
+    rows through one window task.  A driver's place is one more than the
+    number of drivers with more points, or as many points and more wins;
+    NULL points rank last.
+    """
+    levels = performance.groupBy("season", "total_points", "wins").agg(F.count("*").alias("_n"))
+    w = (
+        Window.partitionBy("season")
+        .orderBy(F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    places = levels.select(
+        "season", "total_points", "wins", (F.sum("_n").over(w) - F.col("_n") + 1).alias("standing")
+    )
+    p, lv = performance.alias("p"), places.alias("l")
+    on = [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("season", "total_points", "wins")]
+    return p.join(lv, on).select(
+        "p.season",
+        F.col("l.standing").cast("bigint").alias("standing"),
+        "p.driver_id",
+        "p.total_points",
+        "p.wins",
+        "p.podiums",
+    )
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

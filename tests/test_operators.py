@@ -157,3 +157,13 @@ def test_gap_to_pole_spans_all_entries(spark):
         (1, 3): (None, 89500, None),
         (2, 4): (None, None, None),
     }
+
+
+def test_season_standings_share_places_on_ties(spark):
+    perf = spark.createDataFrame(
+        [(1, 2020, 50.0, 2, 3), (2, 2020, 50.0, 2, 2), (3, 2020, 50.0, 1, 4), (4, 2020, 10.0, 0, 0),
+         (5, 2020, None, 0, 0), (6, 2021, 5.0, 0, 1)],
+        "driver_id long, season int, total_points double, wins long, podiums long",
+    )
+    got = {r["driver_id"]: r["standing"] for r in marts.driver_season_standings(perf).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 1}

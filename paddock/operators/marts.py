@@ -146,18 +146,18 @@ def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     )
 
 
-def driver_season_standings(performance: DataFrame) -> DataFrame:
-    """Drivers ranked within each season by total points, then wins (ties share a place).
+def season_standings(summary: DataFrame, who: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Entrants ranked within each season by total points, then wins (ties share a place).
 
-    Ranking is done over score levels, not drivers: drivers are first
+    Ranking is done over score levels, not entrants: entrants are first
     counted per (season, points, wins) with a partial aggregation, the
     window runs over those few levels per season, and the place is joined
-    back.  A season with very many drivers therefore never sends all of its
-    rows through one window task.  A driver's place is one more than the
-    number of drivers with more points, or as many points and more wins;
-    NULL points rank last.
+    back.  A season with very many entrants therefore never sends all of its
+    rows through one window task.  A place is one more than the number of
+    entrants with more points, or as many points and more wins; NULL points
+    rank last.
     """
-    levels = performance.groupBy("season", "total_points", "wins").agg(F.count("*").alias("_n"))
+    levels = summary.groupBy("season", "total_points", "wins").agg(F.count("*").alias("_n"))
     w = (
         Window.partitionBy("season")
         .orderBy(F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
@@ -166,18 +166,28 @@ def driver_season_standings(performance: DataFrame) -> DataFrame:
     places = levels.select(
         "season", "total_points", "wins", (F.sum("_n").over(w) - F.col("_n") + 1).alias("standing")
     )
-    p, lv = performance.alias("p"), places.alias("l")
-    on = [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("season", "total_points", "wins")]
-    return p.join(lv, on).select(
-        "p.season",
+    s, lv = summary.alias("s"), places.alias("l")
+    on = [F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("season", "total_points", "wins")]
+    return s.join(lv, on).select(
+        "s.season",
         F.col("l.standing").cast("bigint").alias("standing"),
-        "p.driver_id",
-        "p.total_points",
-        "p.wins",
-        "p.podiums",
+        f"s.{who}",
+        "s.total_points",
+        "s.wins",
+        *[f"s.{c}" for c in extra],
     )
 
 
+def driver_season_standings(performance: DataFrame) -> DataFrame:
+    """Each season's drivers placed by points then wins, with points, wins and podiums."""
+    return season_standings(performance, "driver_id", ("podiums",))
+
+
+def constructor_season_standings(standings: DataFrame) -> DataFrame:
+    """Each season's teams placed by points then wins, with points and wins."""
+    return season_standings(standings, "constructor_id")
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

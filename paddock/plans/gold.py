@@ -140,6 +140,12 @@ def driver_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.driver_season_standings(marts.driver_performance(feeds.silver("results"), feeds.race_lookup()))
 
 
+def constructor_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's team standings: place by points then wins, with the totals."""
+    feeds = FeedFolder(spark, data_dir)
+    return marts.constructor_season_standings(marts.constructor_standings(feeds.silver("results"), feeds.race_lookup()))
+
+
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver: best qualifying time, pole time and the gap in milliseconds."""
     return marts.qualifying_gap_to_pole(FeedFolder(spark, data_dir).silver("qualifying"))

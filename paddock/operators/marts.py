@@ -188,6 +188,24 @@ def constructor_season_standings(standings: DataFrame) -> DataFrame:
     return season_standings(standings, "constructor_id")
 
 
+def race_podiums_named(latest_results: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Per race, the classified top three with current driver and team names.
+
+    Takes one row per result (the latest delivery of each), keeps positions
+    1 to 3, then labels them; a filter, not a per-race window, so no race is
+    gathered in one task.  Drivers or teams without a history keep NULL names.
+    """
+    d = drivers.filter(F.col("is_current")).select("driver_id", F.col("name").alias("driver_name"))
+    c = constructors.filter(F.col("is_current")).select("constructor_id", F.col("name").alias("constructor_name"))
+    podium = latest_results.filter(F.col("race_id").isNotNull() & F.col("position").between(1, 3))
+    return (
+        podium.select("race_id", "position", "result_id", "driver_id", "constructor_id", "points")
+        .join(d, "driver_id", "left")
+        .join(c, "constructor_id", "left")
+        .select("race_id", "position", "result_id", "driver_id", "driver_name", "constructor_id", "constructor_name", "points")
+    )
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import marts
+from paddock.operators.history import latest_per_key
 from paddock.operators.tables import Lake
 from paddock.plans.inputs import FeedFolder
 from paddock.session import run_lake
@@ -146,6 +147,13 @@ def constructor_season_standings(spark: SparkSession, data_dir: str) -> DataFram
     return marts.constructor_season_standings(marts.constructor_standings(feeds.silver("results"), feeds.race_lookup()))
 
 
+def race_podiums_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race, the top three classified finishers with current driver and team names."""
+    feeds = FeedFolder(spark, data_dir)
+    latest = latest_per_key(feeds.silver("results"), "result_id")
+    return marts.race_podiums_named(latest, feeds.driver_history(), feeds.constructor_history())
+
+
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver: best qualifying time, pole time and the gap in milliseconds."""
     return marts.qualifying_gap_to_pole(FeedFolder(spark, data_dir).silver("qualifying"))

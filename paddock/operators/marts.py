@@ -206,6 +206,35 @@ def race_podiums_named(latest_results: DataFrame, drivers: DataFrame, constructo
     )
 
 
+def pit_stop_loss_per_circuit(pits: DataFrame, laps: DataFrame, lookup: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per circuit: median stop duration (s), mean lap time (ms) and the stop's share of a lap.
+
+    The median comes from a mergeable quantile sketch per circuit; the mean
+    lap time from per-race partial sums, as in the circuit insights.  The
+    share is the median stop in milliseconds over the mean lap time.
+    """
+    circuits = lookup.select("race_id", "circuit_id")
+    stops = (
+        pits.select("race_id", "duration")
+        .filter(F.col("duration").isNotNull())
+        .join(circuits, "race_id")
+        .groupBy("circuit_id")
+        .agg(F.percentile_approx("duration", 0.5, accuracy).alias("median_stop_s"))
+    )
+    lap = (
+        laps.groupBy("race_id").agg(F.sum("milliseconds").alias("_s"), F.count("milliseconds").alias("_n"))
+        .join(circuits, "race_id")
+        .groupBy("circuit_id").agg(_ratio(F.sum("_s"), F.sum("_n")).alias("avg_lap_ms"))
+    )
+    merged = full_outer_merge([stops, lap], ["circuit_id"])
+    return merged.select(
+        "circuit_id",
+        "median_stop_s",
+        "avg_lap_ms",
+        F.when(F.col("avg_lap_ms") > 0, F.col("median_stop_s") * 1000 / F.col("avg_lap_ms")).alias("stop_share_of_lap"),
+    )
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

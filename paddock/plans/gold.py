@@ -154,6 +154,12 @@ def race_podiums_named(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.race_podiums_named(latest, feeds.driver_history(), feeds.constructor_history())
 
 
+def pit_stop_loss_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per circuit: median pit-stop duration, mean lap time and the stop's share of a lap."""
+    feeds = FeedFolder(spark, data_dir)
+    return marts.pit_stop_loss_per_circuit(feeds.silver("pit_stops"), feeds.silver("lap_times"), feeds.race_lookup())
+
+
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver: best qualifying time, pole time and the gap in milliseconds."""
     return marts.qualifying_gap_to_pole(FeedFolder(spark, data_dir).silver("qualifying"))

@@ -55,3 +55,35 @@ def test_lap_time_quantiles_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == estimate]
             assert ranks, (circuit, q, estimate)
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1e-9, (circuit, q)
+
+
+SILVER_STOPS_WITH_CIRCUIT = """
+WITH stops AS (
+  SELECT DISTINCT raceId, driverId, stop, lap,
+         CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN time END AS clock,
+         CASE WHEN regexp_full_match(duration, '[0-9]+(\\.[0-9]+)?') THEN CAST(duration AS DOUBLE) END AS duration,
+         milliseconds, ingestion_date
+  FROM pit_stops
+  WHERE NOT (raceId IS NULL AND driverId IS NULL AND stop IS NULL AND lap IS NULL AND time IS NULL
+             AND duration IS NULL AND milliseconds IS NULL)
+), races_latest AS (
+  SELECT raceId, max(circuitId) AS circuit_id FROM (
+    SELECT *, max(ingestion_date) OVER (PARTITION BY raceId) AS latest FROM races WHERE raceId IS NOT NULL
+  ) WHERE ingestion_date = latest GROUP BY raceId
+)
+SELECT r.circuit_id, s.duration FROM stops s JOIN races_latest r ON s.raceId = r.raceId WHERE s.duration IS NOT NULL
+"""
+
+
+def test_median_pit_stop_within_rank_error(spark, sf001):
+    stops = duckdb_frame(SILVER_STOPS_WITH_CIRCUIT, sf001)
+    got = {r["circuit_id"]: r for r in gold.pit_stop_loss_per_circuit(spark, sf001).collect()}
+    for circuit, values in stops.groupby("circuit_id")["duration"]:
+        ordered = sorted(values)
+        n = len(ordered)
+        estimate = got[circuit]["median_stop_s"]
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == estimate]
+        assert ranks and min(abs(r - math.ceil(0.5 * n)) for r in ranks) <= 0.01 * n + 1e-9, circuit
+        share = got[circuit]["stop_share_of_lap"]
+        lap = got[circuit]["avg_lap_ms"]
+        assert share is None or abs(share - estimate * 1000 / lap) < 1e-9

@@ -235,6 +235,32 @@ def pit_stop_loss_per_circuit(pits: DataFrame, laps: DataFrame, lookup: DataFram
     )
 
 
+def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver and season: points in each race and the running total, in round order.
+
+    Results are first summed per (race, driver) with a partial aggregation,
+    so a driver's rows in a season are at most the season's races however
+    many result rows arrive; the running total is then a window over that
+    short calendar.  Each race takes season and round from its latest
+    delivered row (ties: the larger value); races with no such row drop out.
+    """
+    calendar = (
+        races.filter(F.col("race_id").isNotNull())
+        .groupBy("race_id")
+        .agg(F.max(F.struct(STAMP, "race_year")).alias("_y"), F.max(F.struct(STAMP, "round")).alias("_r"))
+        .select("race_id", F.col("_y.race_year").alias("season"), F.col("_r.round").alias("round"))
+    )
+    per_race = results.groupBy("race_id", "driver_id").agg(F.sum("points").alias("race_points"))
+    w = (
+        Window.partitionBy("driver_id", "season")
+        .orderBy(F.col("round").asc_nulls_last(), F.col("race_id"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_race.join(calendar, "race_id").select(
+        "driver_id", "season", "round", "race_id", "race_points", F.sum("race_points").over(w).alias("points_to_date")
+    )
+
+
 def full_outer_merge(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer join of frames on ``keys``, one merged key column each.
 

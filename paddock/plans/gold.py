@@ -160,6 +160,12 @@ def pit_stop_loss_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.pit_stop_loss_per_circuit(feeds.silver("pit_stops"), feeds.silver("lap_times"), feeds.race_lookup())
 
 
+def driver_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and season: points race by race and the running total, in round order."""
+    feeds = FeedFolder(spark, data_dir)
+    return marts.driver_points_progression(feeds.silver("results"), feeds.silver("races"))
+
+
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver: best qualifying time, pole time and the gap in milliseconds."""
     return marts.qualifying_gap_to_pole(FeedFolder(spark, data_dir).silver("qualifying"))

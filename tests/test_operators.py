@@ -167,3 +167,22 @@ def test_season_standings_share_places_on_ties(spark):
     )
     got = {r["driver_id"]: r["standing"] for r in marts.driver_season_standings(perf).collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 1}
+
+
+def test_points_progression_runs_in_round_order(spark):
+    t1 = dt.datetime(2026, 1, 5, tzinfo=UTC)
+    t2 = dt.datetime(2026, 2, 5, tzinfo=UTC)
+    races = spark.createDataFrame(
+        [(10, 2020, 2, t1), (11, 2020, 1, t1), (12, 2020, None, t1), (11, 2020, 3, t2), (13, 2021, 1, t1)],
+        "race_id long, race_year int, round int, ingestion_date timestamp",
+    )
+    results = spark.createDataFrame(
+        [(10, 7, 10.0), (10, 7, 5.0), (11, 7, 1.0), (12, 7, 2.0), (13, 7, 4.0), (99, 7, 8.0)],
+        "race_id long, driver_id long, points double",
+    )
+    got = [
+        (r["season"], r["round"], r["race_id"], r["race_points"], r["points_to_date"])
+        for r in marts.driver_points_progression(results, races).orderBy("season", "points_to_date").collect()
+    ]
+    # Race 11 was re-delivered as round 3; race 12 has no round and comes last; race 99 is unknown.
+    assert got == [(2020, 2, 10, 15.0, 15.0), (2020, 3, 11, 1.0, 16.0), (2020, None, 12, 2.0, 18.0), (2021, 1, 13, 4.0, 4.0)]

@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Stretches and pairs of pieces that a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 COMMIT_EVERY = 256
 
 
@@ -45,7 +46,15 @@ class Codec:
             bytes([values[i]]) if i in values else b"" if i in special and i != unknown else " ⁇ ".encode() if i == unknown
             else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
-        self.known: dict[str, array] = {}
+        if merges:
+            self.parts = {p: self._parts(p) for p in self.scores}
+            self.scores = {p: x for p, x in self.scores.items() if self.parts[p]}
+        self.longer = ahocorasick.Automaton()
+        for p in self.scores:
+            if len(p) > 1:
+                self.longer.add_word(p, p)
+        self.longer.make_automaton()
+        self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @classmethod
@@ -59,67 +68,108 @@ class Codec:
         usual = [scores[i] for i in range(size) if i not in special and i not in byte_ids.values()]
         return cls([m.id_to_piece(i) for i in range(size)], scores, special, byte_ids, m.unk_id(), all(x == int(x) for x in usual))
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces after merging the best-scored neighbours, leftmost first, while any merge."""
-        parts = list(text)
+    def _parts(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes this one; None if merging never does."""
+        parts = list(piece)
         while len(parts) > 1:
             best = max(range(len(parts) - 1), key=lambda i: self.scores.get(parts[i] + parts[i + 1], -np.inf))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+            whole = parts[best] + parts[best + 1]
+            if whole not in self.scores:
+                return None
+            if len(parts) == 2:
+                return parts[0], parts[1]
+            parts[best : best + 2] = [whole]
+        return piece, ""
 
     def _stays(self, left: str, right: str) -> bool:
-        """Whether merging the two pieces' characters gives these two pieces again (left may be empty)."""
+        """Whether no merge crosses from left into right.
+
+        The merges next to the boundary are undone, latest first.  One across
+        it would have come first if it scores better than the one undone, or as
+        well and further left.
+        """
         key = (left, right)
-        if key not in self.pairs:
-            if len(self.pairs) >= 2 * REMEMBERED:
-                self.pairs.clear()
-            self.pairs[key] = self.merged(left + right) == [left, right][not left :]
-        return self.pairs[key]
+        if key in self.pairs:
+            return self.pairs[key]
+        scores, parts, undone, tie = self.scores, self.parts, -np.inf, False
+        while True:
+            across = scores.get(left + right)
+            if across is not None and (across > undone or tie and across == undone):
+                stays = False
+                break
+            a = scores[left] if len(left) > 1 else np.inf
+            b = scores[right] if len(right) > 1 else np.inf
+            if a == b == np.inf:
+                stays = True
+                break
+            tie = b <= a
+            undone = min(a, b)
+            if tie:
+                right = parts[right][0]
+            else:
+                left = parts[left][1]
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        self.pairs[key] = stays
+        return stays
 
     def _pieces(self, text: str) -> Iterator[str]:
-        """The best path's pieces, given out as soon as they are final."""
-        last: dict[int, str] = {0: ""}
-        value: dict[int, float] = {0: 0.0}
-        done = 0
-        for end in range(1, len(text) + 1):
-            top = -np.inf
-            for size in range(min(end - done, self.longest), 0, -1):
-                piece = text[end - size : end]
-                if size > 1 and piece not in self.scores:
-                    continue
-                if self.merges:
-                    if self._stays(last[end - size], piece):
-                        last[end] = piece
-                        break
-                else:
-                    total = value[end - size] + self.scores.get(piece, self.unknown_score)
-                    if total > top:
-                        top, last[end], value[end] = total, piece, total
-            if end - done >= COMMIT_EVERY:
-                alive = set(range(end - self.longest + 1, end + 1))
-                while len(alive) > 1:  # the furthest path steps back until all meet
-                    at = max(alive)
-                    alive.remove(at)
-                    alive.add(at - len(last[at]))
-                meet = alive.pop()
-                yield from self._path(last, done, meet)
-                for at in range(done, meet):
-                    last.pop(at)
-                    value.pop(at, None)
-                done = meet
-        yield from self._path(last, done, len(text))
+        """The best path's pieces, given out as soon as they are final.
+
+        last[i] is the last piece of the best path to position done + i.
+        """
+        last, value, done, at = [""], [0.0], 0, 0
+        scores, pairs, merges = self.scores, self.pairs, self.merges
+
+        def step() -> None:  # to the next position, which a single character reaches
+            last.append(text[at])
+            if not merges:
+                value.append(value[-1] + scores.get(text[at], self.unknown_score))
+
+        for end, piece in self.longer.iter(text):
+            while at <= end:
+                if at - done >= COMMIT_EVERY:
+                    meet = self._meeting(last)
+                    yield from self._path(last, meet)
+                    del last[:meet], value[:meet]
+                    done += meet
+                step()
+                at += 1
+            start = at - len(piece) - done
+            if start < 0:
+                continue
+            if not merges:
+                total = value[start] + scores[piece]
+                if total > value[-1]:
+                    last[-1], value[-1] = piece, total
+            elif len(last[-1]) == 1:
+                before = last[start]
+                stays = pairs.get((before, piece)) if before else True
+                if stays or stays is None and self._stays(before, piece):
+                    last[-1] = piece
+        while at < len(text):
+            step()
+            at += 1
+        yield from self._path(last, len(last) - 1)
+
+    def _meeting(self, last: list[str]) -> int:
+        """The furthest boundary that all paths which can still grow share."""
+        alive = set(range(max(0, len(last) - self.longest), len(last)))
+        while len(alive) > 1:  # the furthest path steps back until all meet
+            at = max(alive)
+            alive.remove(at)
+            alive.add(at - len(last[at]))
+        return alive.pop()
 
     @staticmethod
-    def _path(last: dict[int, str], start: int, end: int) -> list[str]:
+    def _path(last: list[str], end: int) -> list[str]:
         path = []
-        while end > start:
+        while end > 0:
             path.append(last[end])
             end -= len(path[-1])
         return path[::-1]
 
-    def _stretch(self, text: str) -> array:
+    def _stretch(self, text: str) -> bytes:
         out = array("i")
         for piece in self._pieces(text):
             if piece in self.ids:
@@ -128,7 +178,7 @@ class Codec:
                 out.extend(self.byte_ids[b] for b in piece.encode())
             elif not out or out[-1] != self.unknown:
                 out.append(self.unknown)
-        return out
+        return out.tobytes()
 
     def encode(self, text: str) -> array:
         """Token ids; a space is put before the text and removed by decode."""
@@ -145,7 +195,7 @@ class Codec:
                     known.clear()
                 if len(part) < 64:
                     known[part] = ids
-            out.extend(ids)
+            out.frombytes(ids)
         return out
 
     def decode(self, ids) -> str:
@@ -164,8 +214,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     decoded again: round_trip says whether that gave the text back, which
     fails only where a text holds the space mark U+2581 itself.
     """
+    # A worker keeps the broadcast codec, and what it remembers, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(Codec.load(model))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.load(model)
+        codec = shared.value
         for batch in batches:
             ids, ends, same = array("i"), [0], []
             for text in batch["text"]:
@@ -182,8 +235,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
 def decode(tokens: DataFrame, model: bytes) -> DataFrame:
     """``tokens`` (doc_id, token_ids) as doc_id and text; null ids give a null text."""
+    # A worker keeps the broadcast codec, and what it remembers, from task to task.
+    shared = tokens.sparkSession.sparkContext.broadcast(Codec.load(model))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.load(model)
+        codec = shared.value
         for batch in batches:
             texts = [None if x is None else codec.decode(x) for x in batch["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])

@@ -51,17 +51,24 @@ def _scaled(found: np.ndarray) -> np.ndarray:
     return found.astype(np.float32) / np.sqrt(np.maximum(found.sum(1), 1))[:, None].astype(np.float32)
 
 
-def fit(found: np.ndarray, languages: list[str]) -> Model:
-    """Ridge regressions over the kernel to landmarks, which are taken in turn from the rows."""
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    return _scaled(np.unpackbits(bits, axis=1).astype(bool))
+
+
+def fit(bits: np.ndarray, languages: list[str]) -> Model:
+    """Ridge regressions over the kernel to landmarks, which are taken in turn from the rows.
+
+    ``bits`` is the packed n-gram presence of each row; it is unpacked in
+    batches, so the driver holds few of them in full.
+    """
     names = sorted(set(languages))
     if not names:
         return Model([], np.zeros((BINS, 0), np.float32))
-    x = _scaled(found)
-    landmarks = x[:: max(1, len(x) // LANDMARKS)][:LANDMARKS].astype(float)
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
+    landmarks = _unpacked(bits[:: max(1, len(bits) // LANDMARKS)][:LANDMARKS])
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     strong = values > 1e-6 * values.max()
-    project = landmarks.T @ (vectors[:, strong] / np.sqrt(values[strong]))
-    z = x @ project
+    project = landmarks.T @ (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
+    z = np.concatenate([_unpacked(bits[a : a + BATCH]) @ project for a in range(0, len(bits), BATCH)]).astype(float)
     targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     # Each language weighs the same, however many texts it has.
     weight = np.array([1 / languages.count(x) for x in languages])[:, None]
@@ -77,7 +84,7 @@ def train(docs: DataFrame, usable: Column, rows: int = TRAINING_ROWS) -> Model:
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = dict(labelled.groupBy("lang").count().collect())
     if not counts:
-        return fit(np.zeros((0, BINS), bool), [])
+        return fit(np.zeros((0, BINS // 8), np.uint8), [])
     share = rows // len(counts)
     rate = F.coalesce(*[F.when(F.col("lang") == k, min(1.0, share / n)) for k, n in counts.items()])
     drawn = labelled.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) < rate).select("lang", "text")
@@ -89,8 +96,8 @@ def train(docs: DataFrame, usable: Column, rows: int = TRAINING_ROWS) -> Model:
                 packed = np.packbits(presence(part["text"].to_pylist()), axis=1)
                 yield pa.RecordBatch.from_arrays([part["lang"], pa.array([x.tobytes() for x in packed], pa.binary())], names=["lang", "bits"])
     sample = drawn.mapInArrow(bits, "lang string, bits binary").orderBy(F.xxhash64("bits")).limit(rows).collect()
-    found = np.unpackbits(np.frombuffer(b"".join(bytes(r.bits) for r in sample), np.uint8).reshape(len(sample), -1), axis=1).astype(bool)
-    return fit(found, [r.lang for r in sample])
+    packed = np.frombuffer(b"".join(bytes(r.bits) for r in sample), np.uint8).reshape(len(sample), BINS // 8)
+    return fit(packed, [r.lang for r in sample])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -157,17 +157,19 @@ def season_standings(summary: DataFrame, who: str, extra: tuple[str, ...] = ())
     entrants with more points, or as many points and more wins; NULL points
     rank last.
     """
-    levels = summary.groupBy("season", "total_points", "wins").agg(F.count("*").alias("_n"))
+    # Totals may differ in their last digit from one computation to the next.
+    summary = summary.withColumn("_points", F.col("total_points").cast("decimal(24,4)"))
+    levels = summary.groupBy("season", "_points", "wins").agg(F.count("*").alias("_n"))
     w = (
         Window.partitionBy("season")
-        .orderBy(F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
+        .orderBy(F.col("_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     places = levels.select(
-        "season", "total_points", "wins", (F.sum("_n").over(w) - F.col("_n") + 1).alias("standing")
+        "season", "_points", "wins", (F.sum("_n").over(w) - F.col("_n") + 1).alias("standing")
     )
     s, lv = summary.alias("s"), places.alias("l")
-    on = [F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("season", "total_points", "wins")]
+    on = [F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("season", "_points", "wins")]
     return s.join(lv, on).select(
         "s.season",
         F.col("l.standing").cast("bigint").alias("standing"),
@@ -235,11 +237,11 @@ def pit_stop_loss_per_circuit(pits: DataFrame, laps: DataFrame, lookup: DataFram
     )
 
 
-def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Per driver and season: points in each race and the running total, in round order.
+def points_progression(results: DataFrame, races: DataFrame, who: str) -> DataFrame:
+    """Per entrant (``who``) and season: points in each race and the running total, in round order.
 
-    Results are first summed per (race, driver) with a partial aggregation,
-    so a driver's rows in a season are at most the season's races however
+    Results are first summed per race and entrant with a partial aggregation,
+    so an entrant's rows in a season are at most the season's races however
     many result rows arrive; the running total is then a window over that
     short calendar.  Each race takes season and round from its latest
     delivered row (ties: the larger value); races with no such row drop out.
@@ -250,14 +252,14 @@ def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame
         .agg(F.max(F.struct(STAMP, "race_year")).alias("_y"), F.max(F.struct(STAMP, "round")).alias("_r"))
         .select("race_id", F.col("_y.race_year").alias("season"), F.col("_r.round").alias("round"))
     )
-    per_race = results.groupBy("race_id", "driver_id").agg(F.sum("points").alias("race_points"))
+    per_race = results.groupBy("race_id", who).agg(F.sum("points").alias("race_points"))
     w = (
-        Window.partitionBy("driver_id", "season")
+        Window.partitionBy(who, "season")
         .orderBy(F.col("round").asc_nulls_last(), F.col("race_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return per_race.join(calendar, "race_id").select(
-        "driver_id", "season", "round", "race_id", "race_points", F.sum("race_points").over(w).alias("points_to_date")
+        who, "season", "round", "race_id", "race_points", F.sum("race_points").over(w).alias("points_to_date")
     )
 
 

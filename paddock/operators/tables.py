@@ -87,7 +87,13 @@ class Lake:
         writer.option("path", path).saveAsTable(self.name(layer, table))
 
     def append(self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Append rows, creating the table (at a fresh location) on first use."""
+        """Append rows, creating the table (at a fresh location) on first use.
+
+        Rows of a partitioned table are first brought together by partition,
+        so each gets one file, or several where one partition is large.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet").mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -151,15 +157,23 @@ class Lake:
         """Rewrite a table's files as about ``total / target_bytes`` files.
 
         Rows are unchanged.  A table that already has no more files than the
-        target count is left alone, so compacting twice changes nothing.
-        Returns (files before, files after).
+        target count is left alone, and so is one that was compacted to the
+        same target and has gained no file since.  Returns (files before,
+        files after).
         """
         before, total = self.file_stats(layer, table)
+        name = _quote(self.name(layer, table))
+        done = self.spark.sql(f"SHOW TBLPROPERTIES {name}").filter(F.col("key") == "compacted").select("value").first()
+        if done and done[0] == f"{target_bytes} {before} {self.location(layer, table)}":
+            return before, before
         want = max(1, math.ceil(total / max(1, target_bytes)))
         if before <= want:
             return before, before
         self.overwrite(self.read(layer, table).repartition(want), layer, table)
-        return before, self.file_stats(layer, table)[0]
+        after = self.file_stats(layer, table)[0]
+        state = f"{target_bytes} {after} {self.location(layer, table)}"
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('compacted' = '{state}')")
+        return before, after
 
     def cluster(self, layer: str, table: str, column: str | list[str], target_bytes: int) -> None:
         """Rewrite a table range-partitioned and sorted by ``column``.

@@ -19,8 +19,12 @@ from paddock.streaming.ingest import Landing, replay_to_bronze, start_bronze_loa
 
 
 def parquet_landing(data_dir: str, feed: str) -> Landing:
-    """A feed landed as ``<feed>.parquet`` in ``data_dir``."""
-    return Landing(data_dir, "parquet", f"{feed}.parquet")
+    """A feed landed as ``<feed>.parquet`` in ``data_dir``: one file, or a folder that gains files.
+
+    Written as a pattern, which the file stream lists anew on every load and
+    which fits a single file as well as a folder.
+    """
+    return Landing(f"{data_dir.rstrip('/')}/{feed}.parque[t]", "parquet")
 
 
 def bronze_columns(feed: str) -> list[str]:

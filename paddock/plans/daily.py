@@ -1,9 +1,9 @@
 """The racing lake end to end: feeds to bronze to silver to gold, and the daily run.
 
 ``build_racing_lake`` is the full job: every feed streamed into bronze, every
-load date not yet in silver cleaned and appended, the histories brought up
+load not yet in silver cleaned and appended, the histories brought up
 to date, the gold tables and views rebuilt, then the three summaries
-compacted and clustered.  A load log in silver records which dates each
+compacted and clustered.  A load log in silver records which loads each
 feed has had applied, so a rerun with no new data changes no table.
 
 ``daily_run`` is the scheduled job for one load date: that day's rows into
@@ -19,16 +19,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import utc_day
 from paddock.operators import marts
-from paddock.operators.clean import day_bounds, on_load_date, silver_rows
+from paddock.operators.clean import on_load_date, silver_rows
 from paddock.operators.tables import Lake
 from paddock.plans import silver as silver_jobs
-from paddock.plans.bronze import load_all_bronze
+from paddock.plans.bronze import load_all_bronze, parquet_landing
 from paddock.plans.gold import CLUSTER_KEYS, GOLD_TABLES, gold_frames
 from paddock.plans.inputs import FeedFolder
 from paddock.session import run_lake
 from paddock.sources.feeds import FEEDS, STAMP
+from paddock.streaming.ingest import is_streamed, stream_to_bronze
 
 LOAD_LOG = "load_log"
 
@@ -49,53 +49,59 @@ class LakeSilver:
         return marts.race_lookup(self.silver("races"))
 
 
-def _catch_up_feed(lake: Lake, feed: str, applied: DataFrame) -> list[dt.date]:
-    """Clean and append one feed's bronze load dates missing from the load log."""
+def _catch_up_feed(lake: Lake, feed: str, applied: DataFrame) -> list[tuple[int, int]]:
+    """Clean and append one feed's bronze loads missing from the load log.
+
+    A load is its stamp (in microseconds, free of time zones) and the rows
+    bronze holds of it: one that gained rows since is applied again, and only
+    its new rows are appended.
+    """
     bronze = lake.read("bronze", feed)
-    days = bronze.select(utc_day(STAMP).alias("load_date")).distinct()
-    todo = sorted(r[0] for r in days.join(applied, "load_date", "left_anti").collect())
+    loads = bronze.groupBy(F.unix_micros(STAMP).alias("load_micros")).agg(F.count("*").alias("bronze_rows"))
+    todo = sorted(tuple(r) for r in loads.join(applied, ["load_micros", "bronze_rows"], "left_anti").collect())
     if not todo:
         return []
     if feed in silver_jobs.HISTORIES:
         silver_jobs.rebuild_history(lake, LakeSilver(lake), feed)
         return todo
-    # The missing dates are a short calendar list: a stamp range the scan can
-    # push down, then the exact dates.
-    lo, hi = day_bounds(todo[0])[0], day_bounds(todo[-1])[1]
-    in_todo = (F.col(STAMP) >= F.lit(lo)) & (F.col(STAMP) < F.lit(hi)) & utc_day(STAMP).isin(todo)
+    # The missing loads are a short list: a stamp range the scan can push
+    # down, then the exact stamps.
+    stamps = [micros for micros, _ in todo]
+    lo, hi = (F.timestamp_micros(F.lit(x)) for x in (stamps[0], stamps[-1]))
+    in_todo = (F.col(STAMP) >= lo) & (F.col(STAMP) <= hi) & F.unix_micros(STAMP).isin(stamps)
     cols = silver_jobs.silver_columns(feed)
     rows = silver_rows(FEEDS[feed], bronze.filter(in_todo)).select(*cols)
     if lake.exists("silver", feed):
-        # Rows left by an earlier run that stopped before logging its dates.
+        # Rows of a load that has grown, or left by a run that stopped before logging its loads.
         rows = rows.subtract(lake.read("silver", feed).filter(in_todo).select(*cols))
     lake.append(rows, "silver", feed, silver_jobs.silver_partitioning(feed, partition_results=False))
     return todo
 
 
 def catch_up_silver(lake: Lake, parallel: int = 8) -> dict[str, int]:
-    """Apply every bronze load date not yet in silver, for all feeds; returns dates applied per feed.
+    """Apply every bronze load not yet in silver, for all feeds; returns loads applied per feed.
 
-    Cleaning many dates at once equals cleaning them one by one, oldest
+    Cleaning many loads at once equals cleaning them one by one, oldest
     first, because the load stamp is part of every compared row; the
     histories are rebuilt from every load, which equals merging them in
     order.  Feeds are independent, so their jobs are submitted from a few
     threads at once (one per feed).  The load log is written last, in one append; a run
     that stops before it is repaired by the next, which skips rows already
-    stored for the dates it redoes.
+    stored for the loads it redoes.
     """
     log = lake.read("silver", LOAD_LOG) if lake.exists("silver", LOAD_LOG) else None
 
     def applied(feed: str) -> DataFrame:
         if log is None:
-            return lake.spark.createDataFrame([], "load_date date")
-        return log.filter(F.col("feed") == feed).select("load_date")
+            return lake.spark.createDataFrame([], "load_micros bigint, bronze_rows bigint")
+        return log.filter(F.col("feed") == feed).select("load_micros", "bronze_rows")
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         done = dict(zip(FEEDS, pool.map(lambda f: _catch_up_feed(lake, f, applied(f)), FEEDS)))
-    entries = [(feed, d) for feed, dates in done.items() for d in dates]
+    entries = [(feed, *load) for feed, loads in done.items() for load in loads]
     if entries:
-        lake.append(lake.spark.createDataFrame(entries, "feed string, load_date date"), "silver", LOAD_LOG)
-    return {feed: len(dates) for feed, dates in done.items()}
+        lake.append(lake.spark.createDataFrame(entries, "feed string, load_micros bigint, bronze_rows bigint"), "silver", LOAD_LOG)
+    return {feed: len(loads) for feed, loads in done.items()}
 
 
 def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> None:
@@ -136,8 +142,15 @@ def racing_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_bronze_day(lake: Lake, feeds: FeedFolder, load_date: dt.date) -> None:
-    """Append each feed's rows stamped on ``load_date`` to bronze, skipping rows already there."""
+    """Bring each feed's rows stamped on ``load_date`` into bronze, skipping rows already there.
+
+    A bronze table that streams fill takes the landed files it has not seen;
+    any other has the day's rows appended.
+    """
     for feed in FEEDS:
+        if is_streamed(lake, FEEDS[feed]):
+            stream_to_bronze(lake, FEEDS[feed], parquet_landing(feeds.data_dir, feed))
+            continue
         day = feeds.bronze(feed).filter(on_load_date(load_date))
         if lake.exists("bronze", feed):
             stored = lake.read("bronze", feed).filter(on_load_date(load_date)).select(*day.columns)
@@ -169,7 +182,7 @@ def daily_run_as_of(spark: SparkSession, data_dir: str, load_date: dt.date | Non
     the daily job does.  Returns the stored driver performance.
     """
     feeds = FeedFolder(spark, data_dir)
-    when = load_date or max(d for d in (feeds.last_load_date(f) for f in FEEDS) if d is not None)
+    when = load_date or max((d for d in map(feeds.last_load_date, FEEDS) if d is not None), default=dt.date.today())
     lake = run_lake(spark, "daily")
     seed_lake(lake, FeedFolder(spark, data_dir, through=when - dt.timedelta(days=1)))
     daily_run(lake, FeedFolder(spark, data_dir, through=when), when)

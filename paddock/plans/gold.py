@@ -163,7 +163,13 @@ def pit_stop_loss_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver and season: points race by race and the running total, in round order."""
     feeds = FeedFolder(spark, data_dir)
-    return marts.driver_points_progression(feeds.silver("results"), feeds.silver("races"))
+    return marts.points_progression(feeds.silver("results"), feeds.silver("races"), "driver_id")
+
+
+def constructor_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season: points race by race and the running total, in round order."""
+    feeds = FeedFolder(spark, data_dir)
+    return marts.points_progression(feeds.silver("results"), feeds.silver("races"), "constructor_id")
 
 
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +224,7 @@ def gold_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128
     return out
 
 
-def gold_clustering(spark: SparkSession, data_dir: str, target_bytes: int = 4 * 1024) -> DataFrame:
+def gold_clustering(spark: SparkSession, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Store the three summaries clustered by id; report each file's id range and rows."""
     lake = run_lake(spark, "gold_clustering")
     feeds = FeedFolder(spark, data_dir)

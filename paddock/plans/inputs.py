@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import utc_day
@@ -74,5 +74,6 @@ class FeedFolder:
         row = self.raw(feed).agg(F.max(STAMP).alias("m")).select(utc_day("m")).first()
         return row[0] if row else None
 
-    def last_stamp(self, feed: str):
-        return self.raw(feed).agg(F.max(STAMP)).first()[0]
+    def last_stamp(self, feed: str) -> Column:
+        """The latest load stamp as a literal, carried as microseconds so no time zone touches it."""
+        return F.timestamp_micros(F.lit(self.raw(feed).agg(F.unix_micros(F.max(STAMP))).first()[0]).cast("bigint"))

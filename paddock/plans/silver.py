@@ -93,7 +93,7 @@ def load_silver_day(
 def _silver_day_job(feed: str):
     def job(spark: SparkSession, data_dir: str, load_date: dt.date | None = None) -> DataFrame:
         feeds = FeedFolder(spark, data_dir)
-        when = load_date or feeds.last_load_date(feed)
+        when = load_date or feeds.last_load_date(feed) or dt.date.today()
         lake = run_lake(spark, f"silver_{feed}")
         return load_silver_day(lake, feeds.bronze(feed), feed, when)
 
@@ -121,19 +121,16 @@ def silver_results_rerun_same_day(spark: SparkSession, data_dir: str, load_date:
 
 
 def backfill_silver(lake: Lake, feeds: FeedFolder, feed: str) -> list[dt.date]:
-    """Run the daily silver load for every load date not yet stored, oldest first."""
-    wanted = feeds.load_dates(feed)
-    done: set[dt.date] = set()
-    if lake.exists("silver", feed):
-        done = {r[0] for r in lake.read("silver", feed).select(utc_day(STAMP)).distinct().collect()}
+    """Run the daily silver load for every date with a load not yet stored, oldest first."""
+    def loads(df: DataFrame) -> dict[int, dt.date]:
+        return dict(df.select(F.unix_micros(STAMP), utc_day(STAMP)).distinct().collect())
+
+    done = loads(lake.read("silver", feed)) if lake.exists("silver", feed) else {}
+    missing = sorted({day for micros, day in loads(feeds.raw(feed)).items() if micros not in done})
     bronze = feeds.bronze(feed)
-    ran = []
-    for day in wanted:
-        if day in done:
-            continue
-        load_silver_day(lake, bronze, feed, day, date_is_new=True)
-        ran.append(day)
-    return ran
+    for day in missing:
+        load_silver_day(lake, bronze, feed, day, date_is_new=day not in done.values())
+    return missing
 
 
 def silver_backfill_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +159,10 @@ def merge_history_day(lake: Lake, bronze: DataFrame, feed: str, load_date: dt.da
     spec = DRIVERS if feed == "drivers" else CONSTRUCTORS
     rows = bronze_to_silver_columns(spec, bronze.filter(on_load_date(load_date)))
     before = lake.read("silver", table).count()
-    stamps = [r[0] for r in rows.select(STAMP).distinct().orderBy(STAMP).collect()]
+    stamps = sorted(r[0] for r in rows.select(F.unix_micros(STAMP)).distinct().collect())
     for stamp in stamps:
         history = lake.read("silver", table)
-        batch = rows.filter(F.col(STAMP) == F.lit(stamp))
+        batch = rows.filter(F.col(STAMP) == F.timestamp_micros(F.lit(stamp)))
         merged = apply_history_load(history, batch, key, tracked).select(*history_columns(key, tracked))
         lake.overwrite(merged, "silver", table)
     return lake.read("silver", table).count() - before
@@ -194,7 +191,7 @@ def silver_constructors_history(spark: SparkSession, data_dir: str) -> DataFrame
 def driver_history_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The driver version valid at ``as_of`` (default: the latest load stamp), one per driver."""
     feeds = FeedFolder(spark, data_dir)
-    when = F.lit(as_of) if as_of is not None else F.lit(feeds.last_stamp("drivers"))
+    when = F.lit(as_of) if as_of is not None else feeds.last_stamp("drivers")
     return valid_at(feeds.driver_history(), when).select(
         "driver_id", "driver_ref", "name", "dob", "nationality", "number", "start_date"
     )
@@ -203,7 +200,7 @@ def driver_history_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime
 def constructor_history_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The constructor version valid at ``as_of`` (default: the latest load stamp), one per team."""
     feeds = FeedFolder(spark, data_dir)
-    when = F.lit(as_of) if as_of is not None else F.lit(feeds.last_stamp("constructors"))
+    when = F.lit(as_of) if as_of is not None else feeds.last_stamp("constructors")
     return valid_at(feeds.constructor_history(), when).select(
         "constructor_id", "constructor_ref", "name", "nationality", "start_date"
     )
@@ -259,7 +256,7 @@ def upsert_results_day(lake: Lake, bronze: DataFrame, load_date: dt.date) -> Non
 def silver_daily_refresh(spark: SparkSession, data_dir: str, load_date: dt.date | None = None) -> DataFrame:
     """Run every silver load for one date after all earlier dates; report rows each table gained."""
     feeds = FeedFolder(spark, data_dir)
-    when = load_date or max(d for d in (feeds.last_load_date(f) for f in FEEDS) if d is not None)
+    when = load_date or max((d for d in map(feeds.last_load_date, FEEDS) if d is not None), default=dt.date.today())
     lake = run_lake(spark, "silver_daily")
     earlier = FeedFolder(spark, data_dir, through=when - dt.timedelta(days=1))
     seed_silver(lake, earlier)

@@ -47,11 +47,13 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh scratch folder only if none is set."""
+    """The cluster's shared checkpoint folder; on a local master, a fresh scratch folder if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paddock-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -199,7 +199,8 @@ def conform(feed: Feed, landed: DataFrame, by_position: bool = False) -> DataFra
             # keeps the optimizer's constraint bookkeeping small.
             payload.append(F.col(source))
         elif source in types:
-            payload.append(F.col(source).cast(f.dataType).alias(f.name))
+            # A placeholder such as \\N in a number becomes NULL instead of ending the load.
+            payload.append(F.col(source).try_cast(f.dataType).alias(f.name))
         else:
             payload.append(F.lit(None).cast(f.dataType).alias(f.name))
     if types.get(STAMP) == "timestamp":

@@ -61,14 +61,16 @@ def feed_schema(lake: Lake, feed: Feed, landing: Landing) -> StructType:
 
 
 def reader_schema(feed: Feed, stored: StructType) -> StructType:
-    """The stored schema with the columns bronze types itself read as text.
+    """The stored schema with text columns, and those bronze types itself, read as text.
 
-    Reading such a column with its final type would turn unfit text into
-    NULL before it could be rescued.
+    Inference may take a column of clock times for timestamps, and reading a
+    column with its final type would turn unfit text into NULL before it
+    could be rescued.
     """
+    text = {f.name for f in feed.schema.fields if isinstance(f.dataType, StringType)} | set(feed.typed_from_text)
     return StructType(
         [
-            StructField(f.name, StringType(), f.nullable) if f.name in feed.typed_from_text else f
+            StructField(f.name, StringType(), f.nullable) if f.name in text else f
             for f in stored.fields
         ]
     )
@@ -95,6 +97,16 @@ def current_generation(lake: Lake, feed: Feed) -> str | None:
     return loc.rsplit("/", 1)[0]
 
 
+def is_streamed(lake: Lake, feed: Feed) -> bool:
+    """Whether the bronze table is written by streaming loads.
+
+    Readers of such a folder see only the files its stream has committed, so
+    rows may only be added by a further load.
+    """
+    generation = current_generation(lake, feed)
+    return generation is not None and generation.rsplit("/", 1)[1].startswith("gen-")
+
+
 @dataclass
 class BronzeLoad:
     """A started bronze load: its streaming query and the generation it writes."""

@@ -182,7 +182,7 @@ def test_points_progression_runs_in_round_order(spark):
     )
     got = [
         (r["season"], r["round"], r["race_id"], r["race_points"], r["points_to_date"])
-        for r in marts.driver_points_progression(results, races).orderBy("season", "points_to_date").collect()
+        for r in marts.points_progression(results, races, "driver_id").orderBy("season", "points_to_date").collect()
     ]
     # Race 11 was re-delivered as round 3; race 12 has no round and comes last; race 99 is unknown.
     assert got == [(2020, 2, 10, 15.0, 15.0), (2020, 3, 11, 1.0, 16.0), (2020, None, 12, 2.0, 18.0), (2021, 1, 13, 4.0, 4.0)]

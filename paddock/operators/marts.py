@@ -237,25 +237,31 @@ def pit_stop_loss_per_circuit(pits: DataFrame, laps: DataFrame, lookup: DataFram
     )
 
 
-def points_progression(results: DataFrame, races: DataFrame, who: str) -> DataFrame:
+def race_calendar(races: DataFrame) -> DataFrame:
+    """Season and round of each race from its latest delivered row (ties: the larger value)."""
+    return (
+        races.filter(F.col("race_id").isNotNull())
+        .groupBy("race_id")
+        .agg(F.max(F.struct(STAMP, "race_year", "round")).alias("_r"))
+        .select("race_id", F.col("_r.race_year").alias("season"), F.col("_r.round").alias("round"))
+    )
+
+
+def points_progression(results: DataFrame, races: DataFrame, who: str, unnumbered_first: bool = False) -> DataFrame:
     """Per entrant (``who``) and season: points in each race and the running total, in round order.
 
     Results are first summed per race and entrant with a partial aggregation,
     so an entrant's rows in a season are at most the season's races however
     many result rows arrive; the running total is then a window over that
-    short calendar.  Each race takes season and round from its latest
-    delivered row (ties: the larger value); races with no such row drop out.
+    short calendar.  Races that the calendar lacks drop out;
+    those without a round come last, or first if asked.
     """
-    calendar = (
-        races.filter(F.col("race_id").isNotNull())
-        .groupBy("race_id")
-        .agg(F.max(F.struct(STAMP, "race_year")).alias("_y"), F.max(F.struct(STAMP, "round")).alias("_r"))
-        .select("race_id", F.col("_y.race_year").alias("season"), F.col("_r.round").alias("round"))
-    )
+    calendar = race_calendar(races)
+    by_round = F.col("round").asc_nulls_first() if unnumbered_first else F.col("round").asc_nulls_last()
     per_race = results.groupBy("race_id", who).agg(F.sum("points").alias("race_points"))
     w = (
         Window.partitionBy(who, "season")
-        .orderBy(F.col("round").asc_nulls_last(), F.col("race_id"))
+        .orderBy(by_round, F.col("race_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return per_race.join(calendar, "race_id").select(
@@ -468,3 +474,47 @@ def repeated_qualifying_entries(qualifying: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("entries"), F.count_distinct("position").alias("distinct_positions"))
         .filter(F.col("entries") > 1)
     )
+
+
+def race_trace(laps: DataFrame) -> DataFrame:
+    """Per race, driver and lap: elapsed time and gap to the smallest elapsed time at that lap.
+
+    Takes bronze lap rows; of repeated laps the latest delivery counts (ties:
+    the fastest).  Elapsed time is NULL from the first missing or untimed lap
+    on.  The running sum is a window over one driver's laps in one race; the
+    leader is a partially aggregated minimum per lap, joined back.
+    """
+    newest = F.struct(STAMP, (-F.col("milliseconds")).alias("_ms"))
+    once = (
+        laps.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & (F.col("lap") >= 1))
+        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap")
+        .agg((-F.max(newest)["_ms"]).alias("_ms"))
+    )
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    elapsed = once.select(
+        "race_id", "driver_id", "lap", F.when(F.count("_ms").over(w) == F.col("lap"), F.sum("_ms").over(w)).alias("elapsed_ms")
+    )
+    leader = elapsed.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("_first"))
+    return elapsed.join(leader, ["race_id", "lap"]).select(
+        "race_id", "driver_id", "lap", "elapsed_ms", (F.col("elapsed_ms") - F.col("_first")).alias("gap_ms")
+    )
+
+
+def teammate_head_to_head(latest_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season, team and pair of drivers: races together and how often each finished ahead.
+
+    A driver with several results for one race and team counts with the best
+    position.  Pairs form within one team in one race, a handful of drivers.
+    """
+    entries = (
+        latest_results.filter(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
+        .groupBy("race_id", "constructor_id", "driver_id").agg(F.min("position_order").alias("place"))
+    )
+    a = entries.withColumnsRenamed({"driver_id": "driver_a", "place": "_a"})
+    b = entries.withColumnsRenamed({"driver_id": "driver_b", "place": "_b"})
+    return (
+        a.join(b, ["race_id", "constructor_id"]).filter("driver_a < driver_b")
+        .join(race_calendar(races), "race_id")
+        .groupBy("season", "constructor_id", "driver_a", "driver_b")
+        .agg(F.count("*").alias("races"), F.count_if(F.col("_a") < F.col("_b")).alias("a_ahead"), F.count_if(F.col("_b") < F.col("_a")).alias("b_ahead"))
+    )

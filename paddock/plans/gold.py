@@ -18,6 +18,7 @@ from paddock.operators.history import latest_per_key
 from paddock.operators.tables import Lake
 from paddock.plans.inputs import FeedFolder
 from paddock.session import run_lake
+from paddock.sources.feeds import FEEDS, bronze_to_silver_columns
 
 GOLD_TABLES = ("consolidated_race_data", "driver_performance", "constructor_standings", "circuit_insights")
 CLUSTER_KEYS = {
@@ -169,7 +170,20 @@ def driver_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 def constructor_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season: points race by race and the running total, in round order."""
     feeds = FeedFolder(spark, data_dir)
-    return marts.points_progression(feeds.silver("results"), feeds.silver("races"), "constructor_id")
+    found = marts.points_progression(feeds.silver("results"), feeds.silver("races"), "constructor_id", unnumbered_first=True)
+    return found.withColumnRenamed("points_to_date", "total_points")
+
+
+def race_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race, driver and lap: elapsed race time and gap to the leader at that lap."""
+    return marts.race_trace(FeedFolder(spark, data_dir).bronze("lap_times"))
+
+
+def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, team and pair of teammates: shared races and how often each finished ahead."""
+    feeds = FeedFolder(spark, data_dir)
+    results = latest_per_key(bronze_to_silver_columns(FEEDS["results"], feeds.bronze("results")), "result_id")
+    return marts.teammate_head_to_head(results, feeds.silver("races"))
 
 
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,15 @@ silver_races AS (
   FROM races WHERE NOT ("raceId" IS NULL AND "year" IS NULL AND "round" IS NULL AND "circuitId" IS NULL AND "name" IS NULL AND "date" IS NULL AND "time" IS NULL AND "url" IS NULL)
 ),
 calendar AS (
-  SELECT race_id, max(race_year) AS season, max(round) AS round
-  FROM (SELECT *, max(ingestion_date) OVER (PARTITION BY race_id) AS latest
+  SELECT race_id, race_year AS season, round
+  FROM (SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY ingestion_date DESC, race_year DESC NULLS LAST, round DESC NULLS LAST) AS n
         FROM silver_races WHERE race_id IS NOT NULL)
-  WHERE ingestion_date = latest
-  GROUP BY race_id
+  WHERE n = 1
 ),
 per_race AS (
   SELECT race_id, constructor_id, sum(points) AS race_points FROM silver_results GROUP BY race_id, constructor_id
 )
 SELECT p.constructor_id, c.season, c.round, p.race_id, p.race_points,
-       sum(p.race_points) OVER (PARTITION BY p.constructor_id, c.season ORDER BY c.round ASC NULLS LAST, p.race_id
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS points_to_date
+       sum(p.race_points) OVER (PARTITION BY p.constructor_id, c.season ORDER BY c.round ASC NULLS FIRST, p.race_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_points
 FROM per_race p JOIN calendar c ON p.race_id = c.race_id

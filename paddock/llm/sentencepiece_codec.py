@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Stretches and pairs of pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 COMMIT_EVERY = 256
 
 
@@ -121,11 +121,6 @@ class Codec:
         last, value, done, at = [""], [0.0], 0, 0
         scores, pairs, merges = self.scores, self.pairs, self.merges
 
-        def step() -> None:  # to the next position, which a single character reaches
-            last.append(text[at])
-            if not merges:
-                value.append(value[-1] + scores.get(text[at], self.unknown_score))
-
         for end, piece in self.longer.iter(text):
             while at <= end:
                 if at - done >= COMMIT_EVERY:
@@ -133,7 +128,9 @@ class Codec:
                     yield from self._path(last, meet)
                     del last[:meet], value[:meet]
                     done += meet
-                step()
+                last.append(text[at])  # a single character reaches every position
+                if not merges:
+                    value.append(value[-1] + scores.get(text[at], self.unknown_score))
                 at += 1
             start = at - len(piece) - done
             if start < 0:
@@ -147,9 +144,7 @@ class Codec:
                 stays = pairs.get((before, piece)) if before else True
                 if stays or stays is None and self._stays(before, piece):
                     last[-1] = piece
-        while at < len(text):
-            step()
-            at += 1
+        last.extend(text[at:])
         yield from self._path(last, len(last) - 1)
 
     def _meeting(self, last: list[str]) -> int:

@@ -219,3 +219,28 @@ def upsert_load(table: DataFrame, load: DataFrame, key: str) -> DataFrame:
     incoming = latest_per_key(load, key)
     kept = table.join(incoming.select(key), key, "left_anti")
     return kept.unionByName(incoming)
+
+
+def merge_rows(
+    table: DataFrame, load: DataFrame, key: list[str], changed: str, update: dict[str, str], insert: dict[str, str]
+) -> DataFrame:
+    """Merge ``load`` (s) into ``table`` (t): matched rows that ``changed`` are updated, others inserted.
+
+    ``changed`` and the values of ``update`` and ``insert`` (column -> value)
+    are SQL expressions over ``t`` and ``s``.  Columns left out of ``update``
+    keep their value, those left out of ``insert`` are NULL.  A NULL key
+    matches nothing.  Raises ValueError if several load rows match one row of
+    the table, since either could win.
+    """
+    repeated = load.groupBy(*key).count().filter("count > 1")
+    if not table.join(repeated, key, "left_semi").isEmpty():
+        raise ValueError(f"several rows of the load match one row of the table by {', '.join(key)}")
+    t, s = (df.withColumn("_in", F.lit(True)).alias(name) for df, name in ((table, "t"), (load, "s")))
+    joined = t.join(s, reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in key]), "full_outer")
+    hit = F.col("s._in").isNotNull() & F.expr(changed)
+    return joined.select(*[
+        F.when(F.col("t._in").isNull(), F.expr(insert.get(f.name, "NULL")).cast(f.dataType))
+        .when(hit, F.expr(update.get(f.name, f"t.{f.name}")).cast(f.dataType))
+        .otherwise(F.col(f"t.{f.name}")).alias(f.name)
+        for f in table.schema.fields
+    ])

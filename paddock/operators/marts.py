@@ -476,6 +476,43 @@ def repeated_qualifying_entries(qualifying: DataFrame) -> DataFrame:
     )
 
 
+def latest_laps(laps: DataFrame) -> DataFrame:
+    """One row per race, driver and lap of bronze lap rows: the latest delivery's time (ties: the fastest)."""
+    newest = F.struct(STAMP, (-F.col("milliseconds")).alias("_ms"))
+    return (
+        laps.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull())
+        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap")
+        .agg((-F.max(newest)["_ms"]).alias("_ms"))
+    )
+
+
+def stint_pace(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per race, driver and stint: its laps, mean lap time and the drift of lap times in ms per lap.
+
+    Takes bronze lap and pit-stop rows.  A stop ends the stint with the lap it
+    is recorded on.  Each driver's stop laps in a race fit in one short list,
+    so laps find their stint by one join.  The drift is the slope of a
+    least-squares line through the timed laps, NULL for fewer than two.
+    """
+    ends = (
+        stops.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull())
+        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+        .agg(F.collect_set("lap").alias("_ends"))
+    )
+    # Sums of whole milliseconds are exact, so the slope does not depend on the order of rows.
+    slope = F.expr("(count(_ms) * sum(_ms * lap) - sum(_ms) * sum(if(_ms is null, null, lap)))"
+                   " / (count(_ms) * sum(if(_ms is null, null, lap * lap)) - pow(sum(if(_ms is null, null, lap)), 2))")
+    before = F.filter(F.coalesce("_ends", F.array().cast("array<int>")), lambda end: end < F.col("lap"))
+    return (
+        latest_laps(laps).join(ends, ["race_id", "driver_id"], "left")
+        .groupBy("race_id", "driver_id", (F.size(before) + 1).alias("stint"))
+        .agg(
+            F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"), F.avg("_ms").alias("avg_lap_time"),
+            F.when(F.count("_ms") > 1, slope).alias("drift_ms"),
+        )
+    )
+
+
 def race_trace(laps: DataFrame) -> DataFrame:
     """Per race, driver and lap: elapsed time and gap to the smallest elapsed time at that lap.
 
@@ -484,12 +521,7 @@ def race_trace(laps: DataFrame) -> DataFrame:
     on.  The running sum is a window over one driver's laps in one race; the
     leader is a partially aggregated minimum per lap, joined back.
     """
-    newest = F.struct(STAMP, (-F.col("milliseconds")).alias("_ms"))
-    once = (
-        laps.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & (F.col("lap") >= 1))
-        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap")
-        .agg((-F.max(newest)["_ms"]).alias("_ms"))
-    )
+    once = latest_laps(laps.filter(F.col("lap") >= 1))
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     elapsed = once.select(
         "race_id", "driver_id", "lap", F.when(F.count("_ms").over(w) == F.col("lap"), F.sum("_ms").over(w)).alias("elapsed_ms")

@@ -179,6 +179,12 @@ def race_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.race_trace(FeedFolder(spark, data_dir).bronze("lap_times"))
 
 
+def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race, driver and stint between pit stops: laps, mean lap time and drift per lap."""
+    feeds = FeedFolder(spark, data_dir)
+    return marts.stint_pace(feeds.bronze("lap_times"), feeds.bronze("pit_stops"))
+
+
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, team and pair of teammates: shared races and how often each finished ahead."""
     feeds = FeedFolder(spark, data_dir)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from paddock.functions.columns import bad_coordinate, utc_day
 from paddock.operators.clean import on_load_date, refined_drivers, silver_rows
+from paddock.operators.corrections import correct_entries, entries_from_loads
 from paddock.operators.history import (
     CONSTRUCTOR_KEY,
     CONSTRUCTOR_TRACKED,
@@ -243,6 +244,17 @@ def results_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("silver", "results_by_id")
 
 
+def qualifying_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying entries per race and driver: earlier loads replayed at once, the latest merged into the stored table."""
+    feeds = FeedFolder(spark, data_dir)
+    lake = run_lake(spark, "qualifying_entries")
+    rows = bronze_to_silver_columns(FEEDS["qualifying"], feeds.bronze("qualifying"))
+    last = feeds.last_stamp("qualifying")
+    lake.overwrite(entries_from_loads(rows.filter(F.col(STAMP) < last)), "silver", "qualifying_entries")
+    lake.overwrite(correct_entries(lake.read("silver", "qualifying_entries"), rows.filter(F.col(STAMP) == last)), "silver", "qualifying_entries")
+    return lake.read("silver", "qualifying_entries")
+
+
 def upsert_results_day(lake: Lake, bronze: DataFrame, load_date: dt.date) -> None:
     """Merge one date's results load into the keyed table and rewrite it."""
     rows = bronze_to_silver_columns(FEEDS["results"], bronze.filter(on_load_date(load_date)))

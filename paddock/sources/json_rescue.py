@@ -1,4 +1,4 @@
-"""Reading JSON feeds without losing what does not fit the stored schema.
+"""Reading JSON and CSV feeds without losing what does not fit the stored schema.
 
 A typed JSON reader turns a value of the wrong type into NULL and ignores
 fields it does not know.  Here each record is first parsed as a map of
@@ -7,7 +7,7 @@ field is cast with ``try_cast``.  Text that does not fit, fields the schema
 does not declare, and records that cannot be parsed at all (kept whole under
 ``_corrupt_record``) go to a rescue map, which the bronze load writes to
 ``_rescued_data``.  A multi-line file holding one object instead of an array
-is parsed as that one object.
+is parsed as that one object.  CSV fields are read as text and go the same way.
 """
 
 from __future__ import annotations
@@ -33,6 +33,12 @@ def json_records(text: DataFrame, multiline: bool) -> DataFrame:
     return text.filter(F.trim(value) != "").select(value, F.from_json(value, TEXT_MAP).alias("m"))
 
 
+def csv_records(text: DataFrame) -> DataFrame:
+    """One map per CSV record from its text columns; empty unquoted fields are absent."""
+    fields = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).alias("value")) for c in text.columns])
+    return text.select(F.lit(None).cast("string").alias("value"), F.map_from_entries(F.filter(fields, lambda f: f["value"].isNotNull())).alias("m"))
+
+
 def typed_with_rescue(records: DataFrame, feed: Feed) -> DataFrame:
     """Declared feed columns typed from the record maps, plus the rescue map."""
     m = F.col("m")

@@ -22,10 +22,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.tables import Lake
 from paddock.sources.feeds import Feed, conform, to_bronze
-from paddock.sources.json_rescue import RESCUE_MAP, json_records, typed_with_rescue
+from paddock.sources.json_rescue import RESCUE_MAP, csv_records, json_records, typed_with_rescue
 from paddock.sources.schemas import LANDING_READERS, stored_schema
 
 
+#: Quotes are doubled inside quoted fields; only an unquoted empty field is NULL (no field holds the NUL character).
+CSV_TEXT = {"escape": '"', "nullValue": "\0", "emptyValue": ""}
+
+
 @dataclass(frozen=True)
 class Landing:
     """Where a feed's files land: a folder, their format and an optional file name filter."""
@@ -34,7 +38,7 @@ class Landing:
     landing_format: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
-    # JSON only: keep unknown fields, unfit values and unparsable records in _rescued_data.
+    # JSON and CSV: keep unknown fields, unfit values and unparsable records in _rescued_data.
     rescue: bool = False
 
 
@@ -89,6 +93,27 @@ def rescued_json_stream(spark: SparkSession, feed: Feed, landing: Landing, as_of
     return to_bronze(feed, rows, as_of, rescued=F.col(RESCUE_MAP))
 
 
+def rescued_csv_stream(spark: SparkSession, feed: Feed, landing: Landing, stored: StructType, as_of: Column | None = None) -> DataFrame:
+    """Bronze rows of a CSV landing read as text, so nothing that does not fit is lost.
+
+    Fields bind by the names of the header line, or else by position.  Files
+    may lie in folders named ``ingestion_date=<stamp>``, one for each load.
+    """
+    by_position = landing.landing_format == "csv_positional"
+    names = stored.names
+    if by_position:
+        names = [*feed.columns, *names[len(feed.columns):]]
+    text = StructType([StructField(name, StringType()) for name in names])
+    # Only feeds with a header hold free text, whose quoted fields may span lines.
+    reader = spark.readStream.schema(text).options(**CSV_TEXT, header=not by_position, multiLine=not by_position)
+    if landing.file_glob:
+        reader = reader.option("pathGlobFilter", landing.file_glob)
+    if landing.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(landing.max_files_per_trigger))
+    rows = typed_with_rescue(csv_records(reader.csv(landing.path)), feed)
+    return to_bronze(feed, rows, as_of, rescued=F.col(RESCUE_MAP))
+
+
 def current_generation(lake: Lake, feed: Feed) -> str | None:
     """The generation folder the bronze table reads, if the table exists."""
     if not lake.exists("bronze", feed.name):
@@ -143,6 +168,8 @@ def start_bronze_load(
     gen = generation or current_generation(lake, feed) or f"{lake.home('bronze', feed.name)}/gen-{uuid.uuid4().hex[:8]}"
     if landing.rescue and landing.landing_format.startswith("json"):
         bronze = rescued_json_stream(spark, feed, landing, as_of)
+    elif landing.rescue and landing.landing_format.startswith("csv"):
+        bronze = rescued_csv_stream(spark, feed, landing, feed_schema(lake, feed, landing), as_of)
     else:
         schema = reader_schema(feed, feed_schema(lake, feed, landing))
         rows = conform(feed, landed_stream(spark, landing, schema), by_position=landing.landing_format == "csv_positional")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paddock.operators.corrections import correct_entries, entries_from_loads
 from paddock.operators.history import (
     CONSTRUCTOR_KEY,
     CONSTRUCTOR_TRACKED,
@@ -18,6 +20,7 @@ from paddock.operators.history import (
     latest_per_key,
     literal_merge_from_loads,
     literal_merge_load,
+    merge_rows,
     upsert_load,
 )
 from paddock.plans.inputs import FeedFolder
@@ -175,3 +178,25 @@ def test_random_loads_rebuild_equals_load_by_load(spark):
         _history_laws(bulk, CONSTRUCTOR_KEY)
 
     check()
+
+
+def test_qualifying_corrections_load_by_load_equal_one_replay(spark, odd):
+    qualifying = bronze_to_silver_columns(FEEDS["qualifying"], FeedFolder(spark, odd).bronze("qualifying"))
+    stamps = [r[0] for r in qualifying.select(F.unix_micros(STAMP)).distinct().orderBy(F.unix_micros(STAMP)).limit(6).collect()]
+    loads = [qualifying.filter(F.unix_micros(STAMP) == s) for s in stamps]
+    table = entries_from_loads(loads[0])
+    for load in loads[1:]:
+        table = spark.createDataFrame(correct_entries(table, load).collect(), table.schema)
+    again = correct_entries(table, loads[-1])
+    want = entries_from_loads(qualifying.filter(F.unix_micros(STAMP) <= stamps[-1]))
+    assert sorted(map(str, table.collect())) == sorted(map(str, want.collect())) == sorted(map(str, again.collect()))
+
+
+def test_merge_refuses_two_rows_for_one_match(spark):
+    table = spark.createDataFrame([(1, "a"), (None, "b")], "k int, v string")
+    load = spark.createDataFrame([(1, "c"), (1, "d")], "k int, v string")
+    with pytest.raises(ValueError):
+        merge_rows(table, load, ["k"], "true", {"v": "s.v"}, {"k": "s.k", "v": "s.v"})
+    new = spark.createDataFrame([(2, "c"), (2, "d"), (None, "e"), (1, "f")], "k int, v string")
+    merged = merge_rows(table, new, ["k"], "s.v > t.v", {"v": "s.v"}, {"k": "s.k"})
+    assert sorted(map(str, map(tuple, merged.collect()))) == ["(1, 'f')", "(2, None)", "(2, None)", "(None, 'b')", "(None, None)"]

@@ -2,9 +2,11 @@
 
 Under each host the tree generalises path segments that vary (ids, slugs) into
 ``*``.  A template learns from labelled URLs: its share of bad ones, smoothed
-towards its parent's.  Sibling branches whose share does not differ from their
-parent's by more than chance are merged into it.  URLs of templates with a
-share above one half are blocked.
+towards that of all hosts.  Sibling branches whose share does not differ from
+their parent's by more than chance are merged into it.  A template without a
+labelled URL takes the share over all hosts: labels come by the branch, so
+those of its siblings say nothing about it.  URLs of templates with a share
+above one half are blocked.
 """
 
 from __future__ import annotations
@@ -72,20 +74,24 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
     tree = stored(_templates(urls), "templates")
     total = tree.agg(F.sum("n_labelled").alias("all_labelled"), F.sum("n_bad").alias("all_bad"))
     nodes = F.array(*[F.struct(F.lit(i).alias("level"), F.col(f"t{i}").alias("template")) for i in range(LEVELS + 1)])
-    counts = tree.select("host", "n_labelled", "n_bad", F.explode(nodes).alias("node")).where("node.template is not null").groupBy("host", "node.template").agg(
-        F.coalesce(F.sum("n_labelled"), F.lit(0)).alias("k"), F.coalesce(F.sum("n_bad"), F.lit(0)).alias("bad"))
+    deepest = reduce(lambda a, b: F.coalesce(b, a), [F.col(f"t{i}") for i in range(LEVELS + 1)])
+    counts = tree.select("host", "n_labelled", "n_bad", deepest.alias("template"), F.explode(nodes).alias("node")).where("node.template is not null")
+    counts = counts.groupBy("host", "node.template").agg(
+        F.sum("n_labelled").alias("k"), F.coalesce(F.sum("n_bad"), F.lit(0)).alias("bad"),
+        F.sum(F.when(F.col("template") == F.col("node.template"), F.col("n_labelled")).otherwise(0)).alias("k_here"))
     counts = stored(counts, "nodes")
     found = tree.join(F.broadcast(total))  # one row
     # Down from the root: a branch keeps its parent's share unless its own differs by more than two standard errors.
-    share = (F.coalesce("all_bad", F.lit(0)) + 1) / (F.coalesce("all_labelled", F.lit(0)) + 2)
-    found = found.withColumn("share", share)
+    overall = (F.coalesce("all_bad", F.lit(0)) + 1) / (F.coalesce("all_labelled", F.lit(0)) + 2)
+    found = found.withColumn("share", overall).withColumn("labelled", F.lit(0).cast("long"))
     for level in range(LEVELS + 1):
-        here = lookup(counts.select(F.col("host").alias("h"), F.col("template").alias("t"), "k", "bad"))
+        here = lookup(counts.select(F.col("host").alias("h"), F.col("template").alias("t"), "k", "bad", "k_here"))
         found = found.join(here, (F.col("host") == F.col("h")) & (F.col(f"t{level}") == F.col("t")), "left")
         differs = F.abs(F.col("bad") / F.col("k") - F.col("share")) > 2 * F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("k"))
-        own = (F.col("bad") + PRIOR * F.col("share")) / (F.col("k") + PRIOR)
-        found = found.withColumn("share", F.when((F.col("k") > 0) & differs, own).otherwise(F.col("share"))).drop("h", "t", "k", "bad")
-    deepest = reduce(lambda a, b: F.coalesce(b, a), [F.col(f"t{i}") for i in range(LEVELS + 1)])
+        own = (F.col("bad") + PRIOR * overall) / (F.col("k") + PRIOR)
+        found = found.withColumn("share", F.when((F.col("k") > 0) & differs, own).otherwise(F.col("share")))
+        found = found.withColumn("labelled", F.coalesce("k_here", "labelled")).drop("h", "t", "k", "bad", "k_here")
+    found = found.withColumn("share", F.when(F.col("labelled") > 0, F.col("share")).otherwise(overall))
     return found.select("host", "path", deepest.alias("template"), "share", (F.col("share") > 0.5).alias("blocked"))
 
 

@@ -67,6 +67,14 @@ def test_url_templates_learn_from_labels(spark):
     assert {(r.template, r.blocked) for r in found} == {("/spam/*/", True), ("/news/*/", False)}
 
 
+def test_url_branches_do_not_inherit_labels_of_their_siblings(spark):
+    """However many pages of one branch are bad, branches without a label and the start page stay; one good label is enough too."""
+    rows = [("a", f"/de/{i}", 1) for i in range(40)] + [("a", f"/en/{i}", None) for i in range(9)] + [("a", "/", None), ("a", "/fr/1", 0), ("a", "/fr/2", None)]
+    rows += [("b", f"/en/{i}", 0) for i in range(60)]
+    found = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, path string, bad int")).where("host = 'a'").collect()
+    assert {(r.template, r.blocked) for r in found} == {("/de/*/", True), ("/en/*/", False), ("/fr/*/", False), ("/", False)}
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((300, 24))

@@ -7,6 +7,9 @@ a hash of the page times the occurrences.  Tokens with equal vectors form a
 class.  Classes that are large and frequent enough make the template, together
 with the tokens nested in them.  What stays between template tokens are slots;
 slots that hold mostly links, and fixed texts, are not part of an article.
+Article and main elements are one more sign: where a page has text both inside
+and outside of them, a slot stays if its side holds more of the text on the
+site's pages with that slot, so elements that only hold teasers do not win.
 """
 
 from __future__ import annotations
@@ -126,56 +129,97 @@ def _key(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _slot(path: str, article: bool) -> int:
+    return _key("slot", path, "article" if article else "")
+
+
+def _summed(sums: dict, names: list[str]) -> pa.RecordBatch:
+    """Rows of a host, further keys and sums."""
+    columns = list(zip(*((*k, *v) for k, v in sums.items()))) or [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=names)
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and token outside articles: pages, occurrence vector and characters, summed over the batch."""
+    """Per host, slot and token (the slot or a text in it): pages, occurrence vector and characters, summed over the batch."""
     for batch in batches:
         sums: dict = defaultdict(lambda: [0, 0, 0, 0])
         for key, host, page in zip(*(batch[c].to_pylist() for c in ("page_id", "host", "html"))):
-            found = blocks(page or "")
-            if any(x[2] for x in found):
-                continue  # the article is marked, and its text is never part of a template
             seen: dict = defaultdict(lambda: [0, 0, 0])
-            for path, text, _, linked in found:
-                for token in (_key("slot", path), _key("text", path, text)):
-                    seen[token][0] += 1
-                    seen[token][1] += len(text)
-                    seen[token][2] += linked
-            for token, (n, size, linked) in seen.items():
-                total = sums[host, token]
+            for path, text, article, linked in blocks(page or ""):
+                slot = _slot(path, article)
+                for token in (slot, _key("text", path, text)):
+                    seen[slot, token][0] += 1
+                    seen[slot, token][1] += len(text)
+                    seen[slot, token][2] += linked
+            hashed = _key(str(key))
+            for (slot, token), (n, size, linked) in seen.items():
+                total = sums[host, slot, token]
                 total[0] += 1
-                total[1] = (total[1] + n * _key(str(key))) % (1 << 62)
+                total[1] = (total[1] + n * hashed) % (1 << 62)
                 total[2] += size
                 total[3] += linked
-            sums[host, 0][0] += 1
-        rows = [(h, t, *v) for (h, t), v in sums.items()]
-        columns = list(zip(*rows)) or [[]] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                                         names=["host", "token", "pages", "vector", "chars", "linked"])
+            sums[host, 0, 0][0] += 1
+        yield _summed(sums, ["host", "slot", "token", "pages", "vector", "chars", "linked"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """Per host the tokens (``dropped``) of template slots full of links and of fixed texts."""
-    sums = pages.select("page_id", host_of(F.col("url")).alias("host"), "html").mapInArrow(_tokens, "host string, token long, pages long, vector long, chars long, linked long")
-    sums = stored(sums, "tokens").groupBy("host", "token").agg(
+    sums = pages.select("page_id", host_of(F.col("url")).alias("host"), "html").mapInArrow(
+        _tokens, "host string, slot long, token long, pages long, vector long, chars long, linked long")
+    sums = sums.groupBy("host", "slot", "token").agg(
         F.sum("pages").alias("pages"), (F.sum(F.col("vector").cast("decimal(38,0)")) % (1 << 62)).cast("long").alias("vector"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
     sums = stored(sums, "tokens")
     hosts = sums.where("token = 0").select("host", F.col("pages").alias("of"))
+    # Copies of one page do not show what is template and what is article.
+    varied = sums.where("token <> 0").join(hosts, "host").where(2 * F.col("pages") < F.col("of")).select("host").distinct()
     classes = sums.where("token <> 0").groupBy("host", "vector").agg(F.count("*").alias("n"), F.first("pages").alias("pages"))
     template = classes.join(hosts, "host").where((F.col("pages") >= LEAST_PAGES) & (2 * F.col("pages") >= F.col("of")) & (F.col("n") >= 2))
     # A fixed text has the same vector as the slot that holds it: both are in one class.
-    found = sums.where("token <> 0").join(template.select("host", "vector"), ["host", "vector"])
-    texts = found.join(stored(found.select("host", "vector", "chars"), "fixed").groupBy("host", "vector", "chars").count().where("count > 1"), ["host", "vector", "chars"])
+    found = sums.where("token <> 0").join(template.select("host", "vector"), ["host", "vector"]).join(varied, "host", "left_semi")
+    texts = found.groupBy("host", "slot", "vector", "chars").agg(F.count("*").alias("n"), F.max(F.col("token") == F.col("slot")).alias("whole"))
+    texts = texts.where("n > 1 and whole").select("host", F.col("slot").alias("token"))
     menus = sums.join(hosts, "host").where((F.col("token") != 0) & (F.col("pages") >= LEAST_PAGES) & (2 * F.col("pages") >= F.col("of")) & (2 * F.col("linked") > F.col("chars")))
-    dropped = texts.select("host", "token").union(menus.select("host", "token"))
+    dropped = texts.union(menus.select("host", "token"))
     return dropped.groupBy("host").agg(F.collect_set("token").alias("dropped"))
 
 
-def main_text(page: str, dropped: set[int]) -> str:
-    """The article's blocks, or without a marked article all that no template holds."""
-    found = blocks(page)
-    if any(x[2] for x in found):
-        return "\n".join(text for _, text, article, _ in found if article)
-    return "\n".join(text for path, text, _, _ in found if not dropped or _key("slot", path) not in dropped and _key("text", path, text) not in dropped)
+def _article_blocks(page: str, dropped: set[int]) -> list[tuple[int, str, bool, int]]:
+    """Slot, text, whether inside an article element, and characters outside links of the blocks that no template holds."""
+    found = [(_slot(path, article), _key("text", path, text), text, article, len(text) - linked) for path, text, article, linked in blocks(page)]
+    return [(slot, text, article, plain) for slot, token, text, article, plain in found if slot not in dropped and token not in dropped]
+
+
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host and slot: characters inside and outside article elements on pages that have both, and whether the slot is inside."""
+    for batch in batches:
+        sums: dict = defaultdict(lambda: [0, 0])
+        for host, page, dropped in zip(*(batch[c].to_pylist() for c in ("host", "html", "dropped"))):
+            found = _article_blocks(page or "", set(dropped or ()))
+            if len({article for _, _, article, _ in found}) == 2:
+                inside = sum(plain for _, _, article, plain in found if article)
+                outside = sum(plain for _, _, article, plain in found if not article)
+                for slot, article in {(slot, article) for slot, _, article, _ in found}:
+                    sums[host, slot, int(article)][0] += inside
+                    sums[host, slot, int(article)][1] += outside
+        yield _summed(sums, ["host", "slot", "article", "inside", "outside"])
+
+
+def minor_slots(pages: DataFrame) -> DataFrame:
+    """Per host the slots (``minor``) whose side of the article elements holds less of the text.
+
+    Needs host, html and dropped (the site's template).
+    """
+    sides = pages.select("host", "html", "dropped").mapInArrow(_sides, "host string, slot long, article long, inside long, outside long")
+    sides = sides.groupBy("host", "slot", "article").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+    return sides.where((F.col("article") == 1) != (F.col("inside") >= F.col("outside"))).groupBy("host").agg(F.collect_set("slot").alias("minor"))
+
+
+def main_text(page: str, dropped: set[int], minor: set[int] = frozenset()) -> str:
+    """The blocks that no template holds; where some are inside article elements and some are not, without minor slots."""
+    found = _article_blocks(page, dropped)
+    if len({article for _, _, article, _ in found}) == 2:
+        found = [x for x in found if x[0] not in minor] or found
+    return "\n".join(text for _, text, _, _ in found)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -185,12 +229,18 @@ def extract(pages: DataFrame) -> DataFrame:
     within one becomes single spaces.  A null or empty html gives an empty
     text; pages without a host share the host ''.
     """
-    templates = stored(deduce_templates(pages), "site-templates").withColumnRenamed("host", "site")
+    sited = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+
+    def with_sites(table: DataFrame, of: DataFrame) -> DataFrame:
+        return of.join(table.withColumnRenamed("host", "site"), F.col("host") == F.col("site"), "left").drop("site")
+
+    sited = with_sites(stored(deduce_templates(pages), "site-templates"), sited)
+    sited = with_sites(stored(minor_slots(sited), "minor-slots"), sited)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py() or "", set(tokens or ())) for page, tokens in zip(batch["html"], batch["dropped"].to_pylist())]
+            sites = zip(batch["html"], batch["dropped"].to_pylist(), batch["minor"].to_pylist())
+            texts = [main_text(page.as_py() or "", set(dropped or ()), set(minor or ())) for page, dropped, minor in sites]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
-    joined = pages.select("page_id", "url", "html").join(templates, host_of(F.col("url")) == F.col("site"), "left")
-    return joined.select("page_id", "url", "html", "dropped").mapInArrow(rows, "page_id long, url string, text string, n_chars long")
+    return sited.select("page_id", "url", "html", "dropped", "minor").mapInArrow(rows, "page_id long, url string, text string, n_chars long")

@@ -133,3 +133,23 @@ def test_template_without_marked_articles(spark):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, story string").repartition(3)
     found = html_extract.extract(frame).join(frame.select("page_id", "story"), "page_id").collect()
     assert all(r.text == r.story for r in found)
+
+
+def test_teasers_in_article_elements_do_not_hide_the_main_text(spark):
+    """Invented pages of one site: some mark their story as an article, others only teasers; a few pages are copies."""
+    rng = random.Random(7)
+
+    def prose(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+
+    rows = []
+    for i in range(24):
+        story, teasers = prose(8 if i == 0 else 60), "".join(f"<article><h2><a href='/{k}'>{prose(3)}</a></h2><p>{prose(6)}</p></article>" for k in range(3))
+        rows.append((i, f"http://site/{i}", f"<body><div><p>{story}</p></div><section>{teasers}</section></body>", story))
+    for i in range(24, 48):
+        story = prose(60)
+        rows.append((i, f"http://site/{i}", f"<body><article><p>{story}</p></article><div><span>{prose(5)}</span></div></body>", story))
+    rows += [(i, f"http://copies/{i}", "<body><article><h1>Same title</h1><p>same</p><p>text</p></article></body>", "Same title\nsame\ntext") for i in range(48, 56)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, story string").repartition(3)
+    found = html_extract.extract(frame).join(frame.select("page_id", "story"), "page_id").collect()
+    assert len(found) == len(rows) and all(r.text == r.story for r in found)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
-    embedding_dedup, html_extract, language_id, minhash_dedup, mixing, quality_rules, sentencepiece_codec, suffix_dedup, url_filter, warc,
+    embedding_dedup, exact_dedup, html_extract, language_id, minhash_dedup, mixing, quality_rules, sentencepiece_codec, suffix_dedup, token_alignment,
+    url_filter, warc,
 )
 from paddock.session import shared_root
 
@@ -83,3 +84,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html_extract.extract(_table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    return token_alignment.alignment(_table(spark, folder, "documents"), definition, vocabulary(spark))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the equal one that stays, found by a stream over the documents' files."""
+    return exact_dedup.duplicates(spark, f"{folder}/documents.parquet", f"{shared_root(spark)}/exact-{uuid.uuid4().hex[:12]}")

@@ -43,6 +43,8 @@ def take_in(spark: SparkSession, path: str, home: str, digest_bytes: int = DIGES
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    # Without this every partition's store sets aside megabytes of disk, however little it holds.
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     schema = spark.read.parquet(path).schema
     # Written as a pattern, the path may be a folder that gains files or a single file.
     docs = own.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
@@ -63,9 +65,10 @@ def duplicates(spark: SparkSession, path: str, home: str, digest_bytes: int = DI
     Texts are equal if they are the same once A-Z is in lower case; null counts
     as empty.  Of equal texts the largest doc_id stays.  ``keep_file`` and
     ``keep_row`` say where its text lies; they are null for a text without
-    copies, and where different texts share a digest.  Rows that share a doc_id are reported one by one, other columns
-    are ignored, and no documents give no rows.  ``home`` holds the state:
-    called again after more files have landed, only those are added to it.
+    copies, and where different texts share a digest.  Rows that share a
+    doc_id are reported one by one, other columns are ignored, and no
+    documents give no rows.  ``home`` holds the state: called again after more
+    files have landed, only those are added to it.
     """
     take_in(spark, path, home, digest_bytes)
     docs = spark.read.parquet(path).select("doc_id", folded(F.col("text")).alias("text"))

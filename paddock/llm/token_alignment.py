@@ -10,6 +10,7 @@ the same byte link the two sides and cut the text into groups that correspond.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from paddock.llm.common import stored
 
 #: Characters of text that are aligned at a time; a longer document is taken alone.
-BATCH_CHARS = 2_000_000
-PASSED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+BATCH_CHARS = 300_000
+#: How byte-level vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LINKS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, link_a array<int>, link_b array<int>"
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -37,6 +40,7 @@ class ByteLevelTokens:
     """A byte-level BPE vocabulary: ids of a space and the text, and each id's bytes."""
 
     def __init__(self, definition: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -46,9 +50,22 @@ class ByteLevelTokens:
         self.bytes = np.full(max(vocabulary.values()) + 1, b"", object)
         for token, i in vocabulary.items():
             self.bytes[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+        # Where ids rise with the order of merges, ids are ranks, which tiktoken takes: the same tokens in a third of the time.
+        merged = [vocabulary["".join(pair)] for pair in json.loads(definition)["model"]["merges"]]
+        added = self.tokenizer.get_added_tokens_decoder()
+        ranks = {token: i for i, token in enumerate(self.bytes) if token and i not in added}
+        self.ranked = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if merged == sorted(merged) else None
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [self._ids(" " + text) for text in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self.ranked:
+            try:
+                return self.ranked.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # its search for splits gives up on very long runs of white space
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class PieceTokens:
@@ -62,15 +79,23 @@ class PieceTokens:
         self.bytes = np.array(
             [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], object)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self.model.encode(text), np.uint32) for text in texts]
+
+
+class Sides:
+    """Both vocabularies, the bytes of each token, and its id as text before , and before the end of its group."""
+
+    def __init__(self, definition: str, model: bytes):
+        self.both = ByteLevelTokens(definition), PieceTokens(model)
+        self.sizes = [np.fromiter(map(len, side.bytes), np.int64, len(side.bytes)) for side in self.both]
+        self.written = np.array([f"{i}{mark}" for side, end in zip(self.both, "|;") for i in range(len(side.bytes)) for mark in ("," + end)], object)
 
 
 @lru_cache(maxsize=1)
-def _sides(definition: str, model: bytes) -> tuple:
-    """Both vocabularies with the length of every token, loaded once in each worker."""
-    a, b = ByteLevelTokens(definition), PieceTokens(model)
-    return a, b, *(np.fromiter(map(len, side.bytes), np.int64, len(side.bytes)) for side in (a, b))
+def _sides(definition: str, model: bytes) -> Sides:
+    """Loaded once in each worker."""
+    return Sides(definition, model)
 
 
 def overlaps(a_starts: np.ndarray, b_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,32 +107,36 @@ def overlaps(a_starts: np.ndarray, b_starts: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate([over_a["a"], over_b["a"][inside]]), np.concatenate([over_a["b"], over_b["b"][inside]])
 
 
-def align(ids_a: np.ndarray, ids_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Linked positions in a and in b, in text order, and each token's group number on both sides."""
-    ends_a, ends_b = size_a.cumsum(), size_b.cumsum()
-    a, b = overlaps(ends_a - size_a, ends_b - size_b)
-    together = ends_a[a] == ends_b[b]
+def linked_tokens(starts: list[np.ndarray], ends: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (in a, in b) of all tokens that end at the same byte, in text order."""
+    a, b = overlaps(*starts)
+    together = ends[0][a] == ends[1][b]
     a, b = a[together], b[together]
-    order = np.argsort(b, kind="stable")
-    a, b = a[order], b[order]
-    last = np.unique(ends_a[a])
-    return a, b, np.searchsorted(last, ends_a), np.searchsorted(last, ends_b)
-
+    order = np.argsort(a, kind="stable")
+    return a[order], b[order]
 
-def group_text(ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``."""
-    ids = np.concatenate([ids_a, ids_b]).astype(str).astype(object)
-    ends_a, ends_b = np.append(group_a[1:] != group_a[:-1], True), np.append(group_b[1:] != group_b[:-1], True)
-    ids += np.concatenate([np.where(ends_a, "|", ","), np.where(ends_b, ";", ",")]).astype(object)
-    order = np.lexsort([np.repeat([0, 1], [len(ids_a), len(ids_b)]), np.concatenate([group_a, group_b])])
-    return "".join(ids[order])[:-1]
 
+def _written(ids: list[np.ndarray], cuts: list[np.ndarray], sides: Sides) -> np.ndarray:
+    """Every id with the mark that follows it, group by group: those of a, then those of b.
 
-def _batches(ids: list, texts: list[str | None]) -> Iterator[tuple[list, list[str]]]:
+    ``cuts`` marks the tokens that end a group.
+    """
+    group = [cut.cumsum() - cut for cut in cuts]
+    sizes = [np.bincount(g, minlength=int(cuts[0].sum())) for g in group]
+    before = sizes[1].cumsum() - sizes[1], sizes[0].cumsum()  # tokens of the other side that come first
+    out = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+    first = 0
+    for k in range(2):
+        out[np.arange(len(ids[k])) + before[k][group[k]]] = 2 * (first + ids[k].astype(np.int64)) + cuts[k]
+        first += len(sides.sizes[k])
+    return sides.written[out]
+
+
+def _batches(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[list, list[str]]]:
     """Documents in portions of BATCH_CHARS; null texts count as empty."""
     some, held, size = [], [], 0
     for key, text in zip(ids, texts):
-        text = text or ""
+        key, text = key.as_py(), text.as_py() or ""
         if some and size + len(text) > BATCH_CHARS:
             yield some, held
             some, held, size = [], [], 0
@@ -120,47 +149,34 @@ def _batches(ids: list, texts: list[str | None]) -> Iterator[tuple[list, list[st
 
 def _aligned(definition: str, model: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side_a, side_b, sizes_a, sizes_b = _sides(definition, model)
+        sides = _sides(definition, model)
         for batch in batches:
-            for keys, texts in _batches(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                found_a, found_b = side_a.encode(texts), side_b.encode(texts)
+            for keys, texts in _batches(batch["doc_id"], batch["text"]):
+                found = [side.encode(texts) for side in sides.both]
                 for i, text in enumerate(texts):
-                    whole = b" " + text.encode()
-                    if not text or b"".join(side_a.bytes[found_a[i]]) != whole or b"".join(side_b.bytes[found_b[i]]) != whole:
-                        found_a[i] = found_b[i] = []
-                n_a, n_b = (np.fromiter(map(len, found), np.int64, len(found)) for found in (found_a, found_b))
-                a, b = (np.fromiter((x for ids in found for x in ids), np.int32, int(n.sum())) for found, n in ((found_a, n_a), (found_b, n_b)))
-                at_a, at_b, group_a, group_b = align(a, b, sizes_a[a], sizes_b[b])
-                to_a, to_b = n_a.cumsum(), n_b.cumsum()
-                links = np.searchsorted(at_b, np.append(0, to_b))
-                digests, groups = [], []
-                for i in range(len(keys)):
-                    in_a, in_b = slice(to_a[i] - n_a[i], to_a[i]), slice(to_b[i] - n_b[i], to_b[i])
-                    told = n_a[i] > 0
-                    digests.append(hashlib.sha256(group_text(a[in_a], b[in_b], group_a[in_a], group_b[in_b]).encode()).hexdigest() if told else "")
-                    groups.append(int(group_a[in_a][-1] - group_a[in_a][0]) + 1 if told else 0)
-                offsets = pa.array(links.astype(np.int32))
+                    whole = f" {text}".encode()
+                    if not text or any(b"".join(side.bytes[f[i]]) != whole for side, f in zip(sides.both, found)):
+                        found[0][i] = found[1][i] = found[0][i][:0]
+                to = [np.fromiter(map(len, f), np.int64, len(f)).cumsum() for f in found]
+                ids = [np.concatenate(f) for f in found]
+                ends = [size[i].cumsum() for size, i in zip(sides.sizes, ids)]
+                a, b = linked_tokens([end - size[i] for end, size, i in zip(ends, sides.sizes, ids)], ends)
+                cuts = [np.zeros(len(i), bool) for i in ids]
+                cuts[0][a] = cuts[1][b] = True
+                written = _written(ids, cuts, sides)
+                links = np.append(0, np.searchsorted(a, to[0])).astype(np.int32)
+                digests, start = [], 0
+                for end in (to[0] + to[1]).tolist():
+                    digests.append(hashlib.sha256("".join(written[start:end])[:-1].encode()).hexdigest() if end > start else "")
+                    start = end
+                in_groups = np.append(0, cuts[0].cumsum())[to[0]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(groups, pa.int64()), pa.array(np.diff(links)), pa.array(digests, pa.string()),
-                     pa.ListArray.from_arrays(offsets, pa.array(a[at_a])), pa.ListArray.from_arrays(offsets, pa.array(b[at_b]))],
+                    [pa.array(keys, pa.int64()), *(pa.array(np.diff(t, prepend=0)) for t in (*to, in_groups)), pa.array(np.diff(links).astype(np.int64)), pa.array(digests, pa.string()),
+                     *(pa.ListArray.from_arrays(pa.array(links), pa.array(i[at].astype(np.int32))) for i, at in zip(ids, (a, b)))],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "link_a", "link_b"])
     return rows
 
 
-def _scored(keys: np.ndarray, counts: np.ndarray, best: np.ndarray):
-    """Sums over each document's links; ``keys`` are sorted codes of the linked id pairs."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("link_a", "link_b"))
-            at = np.searchsorted(keys, a << 32 | b)
-            ends = batch["n_links"].to_numpy().cumsum()
-            sums = [np.append(0, found[at].cumsum())[np.append(0, ends)] for found in (best, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [pa.array(np.diff(x)) for x in sums] + [batch["groups_sha256"]],
-                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-    return rows
-
-
 def links(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """Per document its numbers of tokens, groups and links, and the linked ids of both sides in text order.
 
@@ -169,7 +185,7 @@ def links(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     ignored and repeated rows aligned one by one.  A text that is null or
     empty, or that either side does not give back byte by byte, has no tokens.
     """
-    return docs.select("doc_id", "text").mapInArrow(_aligned(definition, model), f"{PASSED}, link_a array<int>, link_b array<int>")
+    return docs.select("doc_id", "text").mapInArrow(_aligned(definition, model), LINKS)
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -194,8 +210,9 @@ def alignment(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     are treated as in ``links``; no documents give no rows.
     """
     linked = stored(links(docs, definition, model), "links")
-    counts = link_counts(linked).toPandas()  # bounded by the vocabularies, see there
-    codes = counts["link_a"].to_numpy(np.int64) << 32 | counts["link_b"].to_numpy(np.int64)
-    order = np.argsort(codes)
-    scored = _scored(codes[order], counts["n"].to_numpy(np.int64)[order], counts["best"].to_numpy(bool)[order].astype(np.int64))
-    return linked.mapInArrow(scored, PASSED.replace("groups_sha256", "n_best long, count_sum long, groups_sha256"))
+    told = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    each = linked.withColumn("row", F.monotonically_increasing_id())  # tells rows with the same id apart
+    each = each.select("row", *told, F.explode_outer(F.arrays_zip("link_a", "link_b")).alias("link")).select("row", *told, "link.*")
+    scored = each.join(F.broadcast(link_counts(linked)), ["link_a", "link_b"], "left").groupBy("row", *told)
+    scored = scored.agg(F.count_if("best").alias("n_best"), F.coalesce(F.sum("n"), F.lit(0)).alias("count_sum"))
+    return scored.select(*told[:-1], "n_best", "count_sum", "groups_sha256")

@@ -100,6 +100,14 @@ def test_alignment_equals_a_search_through_all_pairs(spark, odd_documents, vocab
     assert linked[21, "a▁b"][0] == [] and len(linked[20, "a <|endoftext|> b <s> </s> c<unk>"][0]) > 10
 
 
+def test_ranked_merges_give_the_same_tokens(vocabularies):
+    side = token_alignment.ByteLevelTokens(vocabularies[0])
+    texts = [" " * 400_000, "\n \n" * 5000, "x" * 20_000, "it's 12\u00a0%, naïve 日本語🙂 I'LL", " ".join(prose(4, 2000)), "<|endoftext|>"]
+    assert side.ranked
+    for text, ids in zip(texts, side.encode(texts)):
+        assert ids.tolist() == side.tokenizer.encode(f" {text}", add_special_tokens=False).ids
+
+
 def test_overlaps_are_all_pairs_that_share_a_byte():
     rng = random.Random(5)
     for _ in range(200):

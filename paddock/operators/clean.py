@@ -1,7 +1,8 @@
 """Cleaning steps from bronze to silver.
 
 A silver table holds each feed's non-blank rows in snake case, with rows that
-are equal in every column (the load stamp included) kept once.  Because the
+are delivered equal in every column (the load stamp and columns that silver
+drops included) kept once.  Because the
 load stamp is part of a row, removing copies over many loads at once gives
 exactly the union of removing them load by load, which lets a backfill or a
 gold rebuild clean every load in one distributed pass.
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import valid_coordinates
-from paddock.sources.feeds import CIRCUITS, DRIVERS, STAMP, Feed, bronze_to_silver_columns, conform, to_bronze
+from paddock.sources.feeds import CIRCUITS, DRIVERS, RESCUED, STAMP, Feed, bronze_to_silver_columns, conform, to_bronze
 
 UTC = dt.timezone.utc
 
@@ -39,11 +40,14 @@ def up_to_load_date(load_date: dt.date, stamp: str = STAMP) -> Column:
 
 
 def silver_rows(feed: Feed, bronze: DataFrame) -> DataFrame:
-    """Silver rows of a bronze frame: reshaped, validated and free of exact copies."""
-    df = bronze_to_silver_columns(feed, bronze)
+    """Silver rows of a bronze frame: free of exact copies, reshaped and validated.
+
+    Two deliveries that differ only in a column that silver drops are two rows.
+    """
+    df = bronze_to_silver_columns(feed, bronze.drop(RESCUED).dropDuplicates())
     if feed.name == CIRCUITS.name:
         df = df.filter(valid_coordinates("latitude", "longitude"))
-    return df.dropDuplicates()
+    return df
 
 
 def bronze_from_feed(feed: Feed, raw: DataFrame) -> DataFrame:

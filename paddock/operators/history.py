@@ -79,14 +79,15 @@ def apply_history_load(history: DataFrame, load: DataFrame, key: str, tracked: t
     A key with no current row gets one; a key whose current row differs is
     closed at the load stamp and gets a new current row; equal and absent
     keys are untouched.  ``load`` must hold a single load (one stamp); apply
-    several loads one after another, oldest first.
+    several loads one after another, oldest first.  A load no newer than a
+    key's current row has been applied before and leaves that key alone, so
+    any run of loads can be repeated.
     """
     chosen = chosen_per_load(load, key, tracked)
-    current = history.filter(F.col("is_current")).select(key, *[F.col(c).alias(f"_h_{c}") for c in tracked])
-    # A current row can hold NULL in every tracked field, so mark membership explicitly.
-    current = current.withColumn("_has", F.lit(True))
-    joined = chosen.join(current, key, "left")
-    has_current = F.coalesce(F.col("_has"), F.lit(False))
+    current = history.filter(F.col("is_current")).select(
+        key, *[F.col(c).alias(f"_h_{c}") for c in tracked], F.col("start_date").alias("_since"))
+    joined = chosen.join(current, key, "left").filter(F.col("_since").isNull() | (F.col("_since") < F.col(STAMP)))
+    has_current = F.col("_since").isNotNull()
     same = _same([F.col(f"_h_{c}") for c in tracked], [F.col(c) for c in tracked])
     changes = joined.filter(~has_current | ~same)
     new_rows = changes.select(

@@ -138,6 +138,17 @@ class Lake:
         self.register(layer, table, path)
         return path
 
+    def note(self, layer: str, table: str, key: str, value: str) -> None:
+        """Keep a remark on a table's current version."""
+        state = f"{value} {self.location(layer, table)}"
+        self.spark.sql(f"ALTER TABLE {_quote(self.name(layer, table))} SET TBLPROPERTIES ('{key}' = '{state}')")
+
+    def noted(self, layer: str, table: str, key: str) -> str | None:
+        """The remark kept under ``key``, unless the table has been rewritten since."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.name(layer, table))}").filter(F.col("key") == key).select("value").first()
+        value, _, at = found[0].rpartition(" ") if found else ("", "", "")
+        return value if at and at == self.location(layer, table) else None
+
     # -- layout --------------------------------------------------------------
     def file_stats(self, layer: str, table: str) -> tuple[int, int]:
         """(number of data files, total bytes) of a table's current version.
@@ -162,17 +173,14 @@ class Lake:
         files after).
         """
         before, total = self.file_stats(layer, table)
-        name = _quote(self.name(layer, table))
-        done = self.spark.sql(f"SHOW TBLPROPERTIES {name}").filter(F.col("key") == "compacted").select("value").first()
-        if done and done[0] == f"{target_bytes} {before} {self.location(layer, table)}":
+        if self.noted(layer, table, "compacted") == f"{target_bytes} {before}":
             return before, before
         want = max(1, math.ceil(total / max(1, target_bytes)))
         if before <= want:
             return before, before
         self.overwrite(self.read(layer, table).repartition(want), layer, table)
         after = self.file_stats(layer, table)[0]
-        state = f"{target_bytes} {after} {self.location(layer, table)}"
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('compacted' = '{state}')")
+        self.note(layer, table, "compacted", f"{target_bytes} {after}")
         return before, after
 
     def cluster(self, layer: str, table: str, column: str | list[str], target_bytes: int) -> None:

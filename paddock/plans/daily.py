@@ -4,7 +4,9 @@
 load not yet in silver cleaned and appended, the histories brought up
 to date, the gold tables and views rebuilt, then the three summaries
 compacted and clustered.  A load log in silver records which loads each
-feed has had applied, so a rerun with no new data changes no table.
+feed has had applied, and each gold table notes the state of that log it was
+built from.  So a rerun with no new data changes no table, and a run that
+stopped at any point is completed by the next one.
 
 ``daily_run`` is the scheduled job for one load date: that day's rows into
 bronze and silver, that day's dimension loads merged into the histories,
@@ -73,7 +75,7 @@ def _catch_up_feed(lake: Lake, feed: str, applied: DataFrame) -> list[tuple[int,
     rows = silver_rows(FEEDS[feed], bronze.filter(in_todo)).select(*cols)
     if lake.exists("silver", feed):
         # Rows of a load that has grown, or left by a run that stopped before logging its loads.
-        rows = rows.subtract(lake.read("silver", feed).filter(in_todo).select(*cols))
+        rows = rows.exceptAll(lake.read("silver", feed).filter(in_todo).select(*cols))
     lake.append(rows, "silver", feed, silver_jobs.silver_partitioning(feed, partition_results=False))
     return todo
 
@@ -104,12 +106,26 @@ def catch_up_silver(lake: Lake, parallel: int = 8) -> dict[str, int]:
     return {feed: len(loads) for feed, loads in done.items()}
 
 
-def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> None:
-    """Feeds to bronze to silver to gold, then compaction and clustering of the summaries."""
+def build_silver(lake: Lake, data_dir: str) -> dict[str, int]:
+    """Feeds to bronze to silver, histories included; returns loads applied per feed."""
     load_all_bronze(lake, data_dir)
-    applied = catch_up_silver(lake)
-    if not any(applied.values()) and all(lake.exists("gold", t) for t in GOLD_TABLES):
-        return
+    return catch_up_silver(lake)
+
+
+def silver_state(lake: Lake) -> str:
+    """Which loads silver holds, as their number and a hash that their order doesn't change."""
+    log = lake.read("silver", LOAD_LOG)
+    return "-".join(str(x) for x in log.agg(F.count("*"), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)"))).first())
+
+
+def build_gold(lake: Lake, target_bytes: int = 128 * 1024 * 1024) -> list[str]:
+    """Rebuild, compact and cluster each gold table that silver has moved on from; returns their names.
+
+    A table notes the silver state it was built from only once it is finished,
+    so one that a stopped run left old or half done is built again.
+    """
+    state = silver_state(lake)
+    stale = [t for t in GOLD_TABLES if not lake.exists("gold", t) or lake.noted("gold", t, "built_from") != state]
     source = LakeSilver(lake)
     history = {"drivers": lake.read("silver", "driver_scd2"), "constructors": lake.read("silver", "constructor_scd2")}
     marts.enriched_results(source.silver("results"), history["drivers"], history["constructors"]).createOrReplaceTempView(
@@ -123,10 +139,18 @@ def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024
         if name in CLUSTER_KEYS:
             lake.compact("gold", name, target_bytes)
             lake.cluster("gold", name, CLUSTER_KEYS[name], target_bytes)
+        lake.note("gold", name, "built_from", state)
 
     # The four tables are independent; their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
-        list(pool.map(publish, GOLD_TABLES))
+        list(pool.map(publish, stale))
+    return stale
+
+
+def build_racing_lake(lake: Lake, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> None:
+    """Feeds to bronze to silver to gold, then compaction and clustering of the summaries."""
+    build_silver(lake, data_dir)
+    build_gold(lake, target_bytes)
 
 
 def racing_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

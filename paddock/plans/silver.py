@@ -74,8 +74,8 @@ def load_silver_day(
 ) -> DataFrame:
     """Append one load date of a feed to its silver table; return its rows for that date.
 
-    Rows already stored for that date are skipped (a null-safe set
-    difference against the stored rows of the same date only, which the scan
+    Rows already stored for that date are skipped (a null-safe difference,
+    row by row, against the stored rows of the same date only, which the scan
     prunes by stamp), so rerunning a date appends nothing.  A caller that
     knows the date holds no stored rows (a backfill of missed dates) passes
     ``date_is_new`` to skip that check.
@@ -86,7 +86,7 @@ def load_silver_day(
     day = silver_rows(spec, bronze.filter(on_load_date(load_date))).select(*cols)
     if lake.exists("silver", feed) and not date_is_new:
         stored = lake.read("silver", feed).filter(on_load_date(load_date)).select(*cols)
-        day = day.subtract(stored)
+        day = day.exceptAll(stored)
     lake.append(day, "silver", feed, parts)
     return lake.read("silver", feed).filter(on_load_date(load_date)).select(*cols)
 
@@ -312,7 +312,7 @@ def circuit_coordinate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuit rows failing the coordinate check, flagged per coordinate; stored as a quarantine."""
     feeds = FeedFolder(spark, data_dir)
     spec = FEEDS["circuits"]
-    rows = bronze_to_silver_columns(spec, feeds.bronze("circuits")).dropDuplicates()
+    rows = bronze_to_silver_columns(spec, feeds.bronze("circuits").dropDuplicates())
     flagged = rows.select(
         "circuit_id",
         "circuit_ref",

@@ -1,15 +1,15 @@
 WITH silver_results AS (
-  SELECT DISTINCT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
          number, grid, position, positionText AS position_text, positionOrder AS position_order, points, laps,
          time, milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
          fastestLapSpeed AS fastest_lap_speed, ingestion_date
-  FROM results WHERE NOT ("resultId" IS NULL AND "raceId" IS NULL AND "driverId" IS NULL AND "constructorId" IS NULL AND "number" IS NULL AND "grid" IS NULL AND "position" IS NULL AND "positionText" IS NULL AND "positionOrder" IS NULL AND "points" IS NULL AND "laps" IS NULL AND "time" IS NULL AND "milliseconds" IS NULL AND "fastestLap" IS NULL AND "rank" IS NULL AND "fastestLapTime" IS NULL AND "fastestLapSpeed" IS NULL AND "statusId" IS NULL)
+  FROM (SELECT DISTINCT * FROM results) WHERE NOT ("resultId" IS NULL AND "raceId" IS NULL AND "driverId" IS NULL AND "constructorId" IS NULL AND "number" IS NULL AND "grid" IS NULL AND "position" IS NULL AND "positionText" IS NULL AND "positionOrder" IS NULL AND "points" IS NULL AND "laps" IS NULL AND "time" IS NULL AND "milliseconds" IS NULL AND "fastestLap" IS NULL AND "rank" IS NULL AND "fastestLapTime" IS NULL AND "fastestLapSpeed" IS NULL AND "statusId" IS NULL)
 ),
 silver_races AS (
-  SELECT DISTINCT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+  SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
          CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END AS race_timestamp,
          ingestion_date
-  FROM races WHERE NOT ("raceId" IS NULL AND "year" IS NULL AND "round" IS NULL AND "circuitId" IS NULL AND "name" IS NULL AND "date" IS NULL AND "time" IS NULL AND "url" IS NULL)
+  FROM (SELECT DISTINCT * FROM races) WHERE NOT ("raceId" IS NULL AND "year" IS NULL AND "round" IS NULL AND "circuitId" IS NULL AND "name" IS NULL AND "date" IS NULL AND "time" IS NULL AND "url" IS NULL)
 ),
 calendar AS (
   SELECT race_id, race_year AS season, round

@@ -1,21 +1,21 @@
 SELECT 'circuits' AS table_name, count(*) AS rows_added FROM (
-SELECT DISTINCT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, lat AS latitude, lng AS longitude, alt AS altitude, ingestion_date
-FROM circuits
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, lat AS latitude, lng AS longitude, alt AS altitude, ingestion_date
+FROM (SELECT DISTINCT * FROM circuits)
 WHERE NOT ("circuitId" IS NULL AND "circuitRef" IS NULL AND "name" IS NULL AND "location" IS NULL AND "country" IS NULL AND "lat" IS NULL AND "lng" IS NULL AND "alt" IS NULL AND "url" IS NULL)
   AND lat BETWEEN -90 AND 90 AND NOT isnan(lat) AND lng BETWEEN -180 AND 180 AND NOT isnan(lng)
   AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'races' AS table_name, count(*) AS rows_added FROM (
-SELECT DISTINCT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END AS race_timestamp, ingestion_date
-FROM races
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END AS race_timestamp, ingestion_date
+FROM (SELECT DISTINCT * FROM races)
 WHERE NOT ("raceId" IS NULL AND "year" IS NULL AND "round" IS NULL AND "circuitId" IS NULL AND "name" IS NULL AND "date" IS NULL AND "time" IS NULL AND "url" IS NULL)
   AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )
 UNION ALL
 SELECT 'results' AS table_name, count(*) AS rows_added FROM (
-SELECT DISTINCT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number, grid, position, positionText AS position_text, positionOrder AS position_order, points, laps, time, milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed, ingestion_date
-FROM results
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number, grid, position, positionText AS position_text, positionOrder AS position_order, points, laps, time, milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed, ingestion_date
+FROM (SELECT DISTINCT * FROM results)
 WHERE NOT ("resultId" IS NULL AND "raceId" IS NULL AND "driverId" IS NULL AND "constructorId" IS NULL AND "number" IS NULL AND "grid" IS NULL AND "position" IS NULL AND "positionText" IS NULL AND "positionOrder" IS NULL AND "points" IS NULL AND "laps" IS NULL AND "time" IS NULL AND "milliseconds" IS NULL AND "fastestLap" IS NULL AND "rank" IS NULL AND "fastestLapTime" IS NULL AND "fastestLapSpeed" IS NULL AND "statusId" IS NULL)
   AND CAST(timezone('UTC', ingestion_date) AS DATE) = (SELECT max(d) FROM (SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM drivers UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM constructors UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM circuits UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM races UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM results UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM pit_stops UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM lap_times UNION ALL SELECT CAST(timezone('UTC', max(ingestion_date)) AS DATE) AS d FROM qualifying))
 )

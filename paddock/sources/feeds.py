@@ -241,9 +241,9 @@ def to_bronze(feed: Feed, rows: DataFrame, as_of: Column | None = None, rescued:
     return rows.select(*payload, F.col(STAMP), *derived, text.alias(RESCUED))
 
 
-def bronze_to_silver_columns(feed: Feed, bronze: DataFrame) -> DataFrame:
-    """Drop and rename bronze columns into the silver shape (no filtering)."""
-    df = bronze.drop(RESCUED, *feed.silver_drop)
+def bronze_to_silver_columns(feed: Feed, bronze: DataFrame, drop: bool = True) -> DataFrame:
+    """Drop (unless told not to) and rename bronze columns into the silver shape (no filtering)."""
+    df = bronze.drop(RESCUED, *(feed.silver_drop if drop else ()))
     if feed.name == "drivers":
         df = df.withColumn("name", F.concat_ws(" ", F.col("name.forename"), F.col("name.surname")))
     df = df.withColumnsRenamed(feed.silver_rename)

@@ -86,7 +86,7 @@ def schema_table(spark: SparkSession, schemas: dict[str, StructType]) -> DataFra
 
 
 def inventory(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Landed files under ``path``: file path, size in bytes and modification time."""
+    """Landed files under ``path``: file path, size in bytes and modification time (Spark passes over empty files)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
     return files.select(F.col("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
 

@@ -129,8 +129,8 @@ def with_load_stamp(df: DataFrame, as_of: Column | None = None) -> DataFrame:
 
 
 def with_load_date(df: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Add ``ingestion_date`` as the load run's date (default: today)."""
-    return df.withColumn("ingestion_date", F.to_date(as_of) if as_of is not None else F.current_date())
+    """Add ``ingestion_date`` as the UTC date of the run (default: now)."""
+    return df.withColumn("ingestion_date", utc_day(as_of if as_of is not None else F.current_timestamp()))
 
 
 def z_order(values: list[tuple[str | Column, float, float]], bits: int = 16) -> Column:

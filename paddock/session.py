@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators.tables import Lake
 
@@ -59,6 +59,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared root and read back.
+
+    Unlike a checkpoint, which keeps the size that the planner guessed, this
+    gives later joins the true one; guesses grow with every round of a loop.
+    """
+    path = f"{shared_root(df.sparkSession)}/paddock/{label}-{uuid.uuid4().hex[:10]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_lake(spark: SparkSession, label: str) -> Lake:
     """A lake of its own for one job run, under the shared root.
 

@@ -112,21 +112,6 @@ class Lake:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.name(layer, table))
 
-    def register_partitioned(self, layer: str, table: str, path: str, partition_by: tuple[str, ...]) -> None:
-        """Expose a folder of ``key=value`` partitions as a table and register its partitions.
-
-        The partition columns are inferred from the folder names; newly
-        written partitions are picked up on every call.
-        """
-        name = _quote(self.name(layer, table))
-        if not self.exists(layer, table):
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-        found = self.partition_columns(layer, table)
-        if list(found) != list(partition_by):
-            raise ValueError(f"{self.name(layer, table)} is partitioned by {found}, not {list(partition_by)}")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(self.name(layer, table))
-
     def overwrite(self, df: DataFrame, layer: str, table: str) -> str:
         """Replace a table's rows: write a new version, then repoint the table.
 

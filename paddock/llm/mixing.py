@@ -109,5 +109,5 @@ def training_stream(docs: DataFrame, **settings) -> DataFrame:
     mixed = mix(docs, **settings).where("copies > 0").dropDuplicates(["doc_id", "size"])
     copies = mixed.select(F.col("doc_id").alias("of"), F.col("size").alias("words"), "start", "source_size", "target", "total", "tilt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     copies = copies.select("of", "words", training_position(F.col("copy")).alias("at"))
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of")) & (word_count(F.col("text")) == F.col("words")))
-    return joined.orderBy("at", "doc_id").select(*docs.columns)
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.of")) & (word_count(F.col("d.text")) == F.col("c.words"))
+    return docs.alias("d").join(copies.alias("c"), same).orderBy("c.at", "d.doc_id").select("d.*")

@@ -202,8 +202,8 @@ def read_model(spark, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` (doc_id, text) as doc_id, token_ids, n_tokens and round_trip.
+def encode(docs: DataFrame, model: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` (doc_id, text) as doc_id, token_ids, n_tokens and round_trip, and the columns named in ``keep``.
 
     token_ids is null for a null text and empty for an empty one.  Every text is
     decoded again: round_trip says whether that gave the text back, which
@@ -224,8 +224,9 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
                 same.append(codec.decode(own) == (text or ""))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()), mask=batch["text"].is_null())
             sizes = pa.array(np.diff(ends), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, sizes, pa.array(same, pa.bool_())], names=["doc_id", "token_ids", "n_tokens", "round_trip"])
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, sizes, pa.array(same, pa.bool_()), *(batch[c] for c in keep)], names=["doc_id", "token_ids", "n_tokens", "round_trip", *keep])
+    kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+    return docs.select("doc_id", "text", *keep).mapInArrow(rows, f"doc_id long, token_ids array<int>, n_tokens long, round_trip boolean{kept}")
 
 
 def decode(tokens: DataFrame, model: bytes) -> DataFrame:

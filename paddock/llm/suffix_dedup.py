@@ -148,10 +148,11 @@ def merged_spans(starts: list[dict], threshold: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in spans]
 
 
-def _with_starts(docs: DataFrame, threshold: int) -> DataFrame:
+def _with_starts(docs: DataFrame, threshold: int, name: str = "starts") -> DataFrame:
+    """``docs`` and, in column ``name``, the repeated starts of each text."""
     source = docs.where(F.octet_length("text") >= threshold).select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"))
     starts = repeated_starts(source, threshold).groupBy("id").agg(F.collect_list(F.struct("first", "size")).alias("starts"))
-    return docs.join(starts.withColumnRenamed("id", "repeats_of"), F.col("doc_id") == F.col("repeats_of"), "left").drop("repeats_of")
+    return docs.alias("d").join(starts.alias("s"), F.col("d.doc_id") == F.col("s.id"), "left").select("d.*", F.col("s.starts").alias(name))
 
 
 def removal_report(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -186,11 +187,12 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     text that is all repeats becomes empty.
     """
     names = docs.columns
+    added = "starts" + "_" * max(map(len, names))  # no column has this name
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, starts in zip(batch["text"].to_pylist(), batch["repeat_starts"].to_pylist()):
+            for text, starts in zip(batch["text"].to_pylist(), batch[added].to_pylist()):
                 if starts:
                     data, at, kept = text.encode(), 0, []
                     for a, b in merged_spans(starts, threshold):
@@ -204,5 +206,4 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
                 texts.append(text)
             columns = [pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
-    found = _with_starts(docs, threshold).withColumnRenamed("starts", "repeat_starts")
-    return found.mapInArrow(cut, docs.schema)
+    return _with_starts(docs, threshold, added).mapInArrow(cut, docs.schema)

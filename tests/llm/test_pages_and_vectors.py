@@ -75,6 +75,16 @@ def test_url_branches_do_not_inherit_labels_of_their_siblings(spark):
     assert {(r.template, r.blocked) for r in found} == {("/de/*/", True), ("/en/*/", False), ("/fr/*/", False), ("/", False)}
 
 
+def test_url_templates_without_labels_are_allowed_wherever_they_lie(spark):
+    """Nearly all labels are bad; one bad section lies among 40, another six levels down."""
+    rows = [("x", f"/{i}", 1) for i in range(300)] + [("y", "/", None), ("y", "/a/b", None), ("z", "", None)]
+    rows += [("s", f"/{chr(97 + k % 26)}{chr(97 + k // 26)}/{i}", int(k == 7)) for k in range(40) for i in range(12)]
+    rows += [("d", f"/a/b/c/d/e/{name}/{i}", bad) for name, bad in (("bad", 1), ("good", 0)) for i in range(30)] + [("d", "/a/b/c/d/e/bad/1/more", None)]
+    found = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, path string, bad int")).collect()
+    want = {(h, p) for h, p, bad in rows if bad}
+    assert {(r.host, r.path) for r in found if r.blocked} == want and len(found) == len(rows)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((300, 24))

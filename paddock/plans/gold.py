@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from paddock.operators import marts
 from paddock.operators.history import latest_per_key
 from paddock.operators.tables import Lake
-from paddock.plans.inputs import FeedFolder
+from paddock.plans.inputs import CleanedOnce, FeedFolder
 from paddock.session import run_lake
 from paddock.sources.feeds import FEEDS, bronze_to_silver_columns
 
 GOLD_TABLES = ("consolidated_race_data", "driver_performance", "constructor_standings", "circuit_insights")
+#: Feeds that the gold tables are computed from, and those of the three clustered ones.
+GOLD_FEEDS = ("results", "races", "pit_stops", "lap_times", "qualifying")
+CLUSTER_FEEDS = GOLD_FEEDS[:4]
 CLUSTER_KEYS = {
     "driver_performance": "driver_id",
     "constructor_standings": "constructor_id",
@@ -206,7 +209,7 @@ def lap_time_quantiles_per_circuit(spark: SparkSession, data_dir: str) -> DataFr
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and overwrite the four gold tables; report their row counts."""
     lake = run_lake(spark, "gold_refresh")
-    feeds = FeedFolder(spark, data_dir)
+    feeds = CleanedOnce(FeedFolder(spark, data_dir), GOLD_FEEDS)
     refresh_gold(lake, feeds)
     return _row_counts(lake, GOLD_TABLES)
 
@@ -225,7 +228,7 @@ def _row_counts(lake: Lake, tables: tuple[str, ...]) -> DataFrame:
 def gold_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Store the three summaries, then rewrite each as files of about ``target_bytes``."""
     lake = run_lake(spark, "gold_compaction")
-    feeds = FeedFolder(spark, data_dir)
+    feeds = CleanedOnce(FeedFolder(spark, data_dir), CLUSTER_FEEDS)
     tables = tuple(CLUSTER_KEYS)
     refresh_gold(lake, feeds, tables)
     counts = {}
@@ -247,7 +250,7 @@ def gold_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128
 def gold_clustering(spark: SparkSession, data_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Store the three summaries clustered by id; report each file's id range and rows."""
     lake = run_lake(spark, "gold_clustering")
-    feeds = FeedFolder(spark, data_dir)
+    feeds = CleanedOnce(FeedFolder(spark, data_dir), CLUSTER_FEEDS)
     refresh_gold(lake, feeds, tuple(CLUSTER_KEYS))
     out = None
     for t, key in CLUSTER_KEYS.items():

@@ -9,6 +9,7 @@ A feed folder holds one Parquet table per feed, named after the feed
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from paddock.operators.history import (
     history_from_loads,
 )
 from paddock.operators.marts import race_lookup
+from paddock.session import stored
 from paddock.sources.feeds import CONSTRUCTORS, DRIVERS, FEEDS, STAMP, bronze_to_silver_columns, conform, to_bronze
 
 
@@ -77,3 +79,17 @@ class FeedFolder:
     def last_stamp(self, feed: str) -> Column:
         """The latest load stamp as a literal, carried as microseconds so no time zone touches it."""
         return F.timestamp_micros(F.lit(self.raw(feed).agg(F.unix_micros(F.max(STAMP))).first()[0]).cast("bigint"))
+
+
+class CleanedOnce:
+    """Silver frames of ``feeds``, each cleaned and written once however many jobs then read it."""
+
+    def __init__(self, feeds: FeedFolder, names: tuple[str, ...]):
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            self.frames = dict(zip(names, pool.map(lambda feed: stored(feeds.silver(feed), f"silver-{feed}"), names)))
+
+    def silver(self, feed: str) -> DataFrame:
+        return self.frames[feed]
+
+    def race_lookup(self) -> DataFrame:
+        return race_lookup(self.silver("races"))

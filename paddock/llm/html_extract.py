@@ -19,6 +19,7 @@ import html as entities
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 from paddock.llm.common import stored
 from paddock.llm.url_filter import host_of
 
-#: Comments, elements whose content is no markup, and tags with quoted attributes.
+#: Comments, elements whose content is no markup, and tags with quoted attributes.  What is never closed ends with
+#: the page, so each alternative that starts also matches and no part of a page is searched again and again.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|textarea|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))>|<[!?][^>]*>|</?[a-z][^>]*>",
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|template|noscript|iframe|svg|textarea|title|object|canvas)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements that do not end a block of text.
@@ -45,42 +48,93 @@ CHROME_NAMES = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs sidebar aside widget footer header masthead comment comments disqus replies "
     "share sharing social related newsletter subscribe signup login search pagination pager".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Names beside which "header" means the head of an article, not of the site.
+ARTICLE_NAMES = frozenset("article post entry story".split())
+HEAD_NAMES = frozenset(["header", "masthead"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: Elements before the article that some pages forget to close, and forms, which may wrap a whole page.
+LEADING = frozenset("nav menu header form".split())
+#: A form with one of these inside is a wrapper of the page.
+PAGE_TAGS = frozenset("article main nav header footer h1".split())
+#: Parts of a class or id: split at signs and where capitals start a word.
+NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: A class is part of the template from this many pages on, if it is on half of the host's pages.
 LEAST_PAGES = 5
 
 
-def _is_chrome(tag: str, attributes: str) -> bool:
-    if tag in CHROME_TAGS:
-        return True
+class _Lead:
+    """An open element of ``LEADING``: from which block on its text belongs to the page after all, if any."""
+
+    __slots__ = ("tag", "since", "paragraphs")
+
+    def __init__(self, tag: str):
+        self.tag, self.since, self.paragraphs = tag, None, False
+
+    def meets(self, tag: str, block: int) -> None:
+        """An element opens inside."""
+        if self.tag == "form":
+            self.paragraphs |= tag == "p"
+            if tag in PAGE_TAGS:
+                self.since = 0
+        elif self.since is None and (tag == "p" or tag in ARTICLE_TAGS or tag == "h1" and self.tag != "header"):
+            self.since = block
+
+    def ends(self) -> None:
+        """Its own end tag came, so all of its text was what the element says."""
+        if self.tag != "form":
+            self.since = None
+
+
+def _named_chrome(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether role, class or id say that an element is not part of the article."""
     for kind, *value in NAMES.findall(attributes) if "=" in attributes else ():
-        names = "".join(value).lower()
+        names = "".join(value)
         if kind.lower() == "role":
-            if names in CHROME_ROLES:
+            if names.lower() in CHROME_ROLES:
                 return True
-        elif tag not in ("body", "html", *ARTICLE_TAGS) and any(set(re.split("[-_]+", name)) & CHROME_NAMES for name in names.split()):
-            return True
+        elif tag not in ("body", "html", *ARTICLE_TAGS):
+            for name in names.split():
+                parts = {part.lower() for part in NAME_PARTS.findall(name)}
+                if parts & (CHROME_NAMES - HEAD_NAMES if inside or parts & ARTICLE_NAMES else CHROME_NAMES):
+                    return True
     return False
 
 
+def _key(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(1 << 16)
+def _below(path: str, tag: str) -> str:
+    """Key of an element's path, of one length however deep the element lies."""
+    return str(_key(path, tag))
+
+
 def blocks(page: str) -> list[tuple[str, str, bool, int]]:
-    """Text blocks in page order: element path, text, whether inside an article, characters in links.
+    """Text blocks in page order: key of the element path, text, whether inside an article, characters in links.
 
-    Blocks in menus, headers, footers and the like are left out; a header
-    inside an article belongs to it.
+    Blocks in menus, headers, footers and the like are left out.  A header
+    inside an article belongs to it, and its headings share the path of the
+    paragraphs beside them.  A menu or header without an end tag ends where a
+    paragraph or an article starts.  A form counts as page, not as form, if it
+    holds parts of a page, or paragraphs while nothing else on the page has text.
     """
-    out: list[tuple[str, str, bool, int]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, chrome, article
-    path, chrome, article, links = "", False, False, 0
+    out: list[tuple[str, str, bool, int, tuple[_Lead, ...]]] = []
+    # Open elements: tag, path, whether left out, leading elements around, whether inside an article.
+    outside = ("", "", False, (), False)
+    stack: list[tuple[str, str, bool, tuple[_Lead, ...], bool]] = []
+    opened: dict[str, int] = defaultdict(int)
+    _, path, chrome, leads, article = outside
     text: list[str] = []
-    linked, at = 0, 0
+    links, linked, at = 0, 0, 0
 
     def close() -> None:
         nonlocal linked
         if text:
             whole = " ".join("".join(text).split())
             if whole:
-                out.append((path, whole, article, min(linked, len(whole))))
+                out.append((path, whole, article, min(linked, len(whole)), leads))
             text.clear()
         linked = 0
 
@@ -97,36 +151,53 @@ def blocks(page: str) -> list[tuple[str, str, bool, int]]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (tag not in VOID and tag != "a" and m[4] and _is_chrome(tag, m[4])):
+        if tag in INLINE and not (tag not in VOID and tag != "a" and m[4] and _named_chrome(tag, m[4], article)):
             if tag == "a":
                 links = max(0, links + (-1 if m[2] else 1))
             elif tag == "br":
                 add(" ")
-            if not (m[2] and any(x[0] == tag for x in stack)):
+            if not (m[2] and opened[tag]):
                 continue
         close()
         if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    _, path, chrome, article = stack[-1] if stack else ("", "", False, False)
+            while opened[tag]:
+                last = stack.pop()
+                opened[last[0]] -= 1
+                if last[0] == tag:
+                    if last[3] and last[3][-1].tag == tag:
+                        last[3][-1].ends()
                     break
             links = 0
+            _, path, chrome, leads, article = stack[-1] if stack else outside
         elif tag not in VOID and not m[4].endswith("/"):
             if tag in ("p", "li") and stack and stack[-1][0] == tag:  # these end the one before
                 stack.pop()
-                _, path, chrome, article = stack[-1] if stack else ("", "", False, False)
-            inside = article or tag in ARTICLE_TAGS
-            chrome = chrome or not (inside and tag == "header") and _is_chrome(tag, m[4])
-            path, article = f"{path}/{tag}"[-200:], inside
-            stack.append((tag, path, chrome, article))
+                opened[tag] -= 1
+                _, path, chrome, leads, article = stack[-1] if stack else outside
+            for lead in leads:
+                lead.meets(tag, len(out))
+            article = article or tag in ARTICLE_TAGS
+            if not chrome and not (article and tag == "header"):
+                if _named_chrome(tag, m[4], article):
+                    chrome = True
+                elif tag in CHROME_TAGS:
+                    chrome = tag not in LEADING or any(lead.tag == tag for lead in leads)
+                    leads = leads if chrome else (*leads, _Lead(tag))
+            path = _below(path, "p" if article and tag in HEADINGS else tag)
+            stack.append((tag, path, chrome, leads, article))
+            opened[tag] += 1
     add(page[at:])
     close()
-    return out
 
+    def kept() -> list[tuple[str, str, bool, int]]:
+        return [block[:4] for i, block in enumerate(out) if all(lead.since is not None and i >= lead.since for lead in block[4])]
 
-def _key(*parts: str) -> int:
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
+    found = kept()
+    if not found:
+        for lead in {lead for block in out for lead in block[4] if lead.paragraphs}:
+            lead.since = 0
+        found = kept()
+    return found
 
 
 def _slot(path: str, article: bool) -> int:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -163,3 +164,45 @@ def test_teasers_in_article_elements_do_not_hide_the_main_text(spark):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, story string").repartition(3)
     found = html_extract.extract(frame).join(frame.select("page_id", "story"), "page_id").collect()
     assert len(found) == len(rows) and all(r.text == r.story for r in found)
+
+
+STORY = "<p>Story one.</p><p>Story two.</p>"
+
+
+@pytest.mark.parametrize("page, head", [
+    (f'<form id="aspnetForm"><nav><a>Home</a></nav><div>{STORY}</div></form>', ""),
+    (f"<form><div>{STORY}</div></form>", ""),
+    (f"{STORY}<form><p>Write to us</p><label>Name</label></form>", ""),
+    (f"<nav><ul><li><a>Home</a></ul><article><h1>T</h1>{STORY}</article>", "T\n"),
+    (f"<nav><p>Menu</p></nav>{STORY}<footer><p>End", ""),
+    (f'<article><div class="article-header"><h1>T</h1></div>{STORY}<div class="userComments"><p>Hi</p></div></article>', "T\n"),
+    (f'<div id="siteHeader">Site</div><div class="post-header"><h1>T</h1></div>{STORY}', "T\n"),
+])
+def test_forms_menus_and_names_around_a_story(page, head):
+    """Invented pages: wrapped in a form, with an unclosed menu, with names in several spellings."""
+    assert html_extract.main_text(f"<html><body>{page}</body></html>", set()) == f"{head}Story one.\nStory two."
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<!", "<a ", '<a x="', "<!--", "</b>", "<title", "<div class="])
+def test_long_broken_markup_takes_linear_time(piece):
+    start = time.process_time()
+    html_extract.blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
+def test_subheadings_that_recur_stay_on_sites_of_any_size(spark):
+    """Invented sites of 1 to 40 pages whose articles all have the same subheading."""
+    rng = random.Random(8)
+    rows = []
+    for size in (1, 4, 10, 40):
+        for i in range(size):
+            first, second = (" ".join(rng.choice("abcdefgh") * 5 for _ in range(30)) for _ in range(2))
+            page = f"<body><nav><a href='/'>Home</a></nav><article><h1>Title {size} {i}</h1><p>{first}</p><h2>Background</h2><p>{second}</p></article></body>"
+            rows.append((size * 100 + i, f"http://site{size}/{i}", page, f"Title {size} {i}\n{first}\nBackground\n{second}"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, story string")
+    found = html_extract.extract(frame).join(frame.select("page_id", "story"), "page_id").collect()
+    assert len(found) == len(rows) and all(r.text == r.story for r in found)
+
+
+def test_no_pages_give_no_texts(spark):
+    assert html_extract.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

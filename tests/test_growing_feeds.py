@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators.clean import bronze_from_feed
 from paddock.operators.tables import Lake
 from paddock.plans import live
 from paddock.plans.daily import LakeSilver, build_racing_lake, daily_run
 from paddock.plans.inputs import FeedFolder
+from paddock.plans.silver import load_silver_day
 from paddock.sources.feeds import FEEDS, STAMP
 
 LAST = dt.date(2026, 12, 1)
@@ -84,3 +86,12 @@ def test_daily_and_live_jobs_on_empty_feeds(spark, sf0001, tmp_path):
     assert silver.silver_results(spark, str(tmp_path)).count() == 0
     assert live.live_lap_summary(spark, str(tmp_path)).count() == 0
     assert silver.silver_daily_refresh(spark, str(tmp_path)).agg(F.sum("rows_added")).first()[0] == 0
+
+
+def test_a_day_with_many_races_is_written_by_several_tasks(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), "many_races")
+    rows = spark.range(40).select(F.col("id").alias("resultId"), F.col("id").alias("raceId"), F.timestamp_seconds(F.lit(1767600000)).alias(STAMP))
+    day = load_silver_day(lake, bronze_from_feed(FEEDS["results"], rows), "results", dt.date(2026, 1, 5))
+    assert day.count() == 40
+    writers = {p.name.split("-")[1] for p in tmp_path.rglob("race_id=*/*.parquet")}
+    assert len(writers) > 1

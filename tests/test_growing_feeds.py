@@ -88,6 +88,18 @@ def test_daily_and_live_jobs_on_empty_feeds(spark, sf0001, tmp_path):
     assert silver.silver_daily_refresh(spark, str(tmp_path)).agg(F.sum("rows_added")).first()[0] == 0
 
 
+def test_race_order_takes_resent_laps_without_keeping_all_rows(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), "order_resent")
+    columns = "raceId long, driverId long, lap int, position int, time string, milliseconds double, ingestion_date timestamp"
+    days = [dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc) for day in (5, 6)]
+    first = [(1, 1, 1, 1, "a", 90.0, days[0]), (1, 2, 1, 2, "b", 91.0, days[0])]
+    for rows in (first, [*first, (1, 2, 1, 1, "b", 89.0, days[1]), (1, 1, 1, 2, "a", 90.0, days[1])]):
+        spark.createDataFrame(rows, columns).write.mode("append").parquet(f"{tmp_path}/feed/lap_times.parquet")
+        board = live.live_race_order(spark, f"{tmp_path}/feed", lake)
+    assert sorted(map(tuple, board.collect())) == [(1, 1, 2, 1, 90.0, 90.0), (1, 2, 1, 1, 89.0, 89.0)]
+    assert not (tmp_path / "lake/silver/live_race_order/seen").exists()
+
+
 def test_a_day_with_many_races_is_written_by_several_tasks(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), "many_races")
     rows = spark.range(40).select(F.col("id").alias("resultId"), F.col("id").alias("raceId"), F.timestamp_seconds(F.lit(1767600000)).alias(STAMP))

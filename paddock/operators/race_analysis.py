@@ -34,6 +34,11 @@ def latest_delivery(rows: DataFrame, keys: list[str], values: list[str]) -> Data
     return rows.dropna(subset=keys).groupBy(*keys).agg(first.alias("_first")).select(*keys, *[f"_first.{c}" for c in values])
 
 
+def _by_driver(laps: DataFrame, *values: str) -> DataFrame:
+    """Laps with a full key, each driver's laps of one race in one place: what follows needs no further shuffle."""
+    return laps.dropna(subset=LAP).select(*LAP, *values, STAMP).repartition("race_id", "driver_id")
+
+
 def exact_median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """The exact median of ``value`` per key: the middle value or the mean of the two middle ones.
 
@@ -129,55 +134,77 @@ def results_against_laps(latest_results: DataFrame, laps: DataFrame) -> DataFram
     return with_load_date(both.filter(F.coalesce(differs, F.lit(False))).select("race_id", "driver_id", "result_laps", "recorded_laps", "result_ms", "recorded_ms"))
 
 
-def phases(times: np.ndarray) -> list[int]:
-    """Where each phase of successive lap times ends, so that the total cost is smallest.
+def phase_ends(times: np.ndarray) -> np.ndarray:
+    """Per run (a row of successive lap times) and lap: where a phase that starts there ends, so that the total cost is smallest.
 
     A phase costs the squared differences from its mean, plus 2 * v * ln(n)
     with v half the mean squared difference between successive laps.  Ties go
     to fewer phases, then to earlier changes.
     """
-    n = len(times)
+    runs, n = times.shape
     if n < 2:
-        return [n] * n
-    penalty = np.mean(np.diff(times) ** 2) * np.log(n)
-    centred = times - times.mean()
-    total, squares = (np.append(0, x.cumsum()) for x in (centred, centred**2))
-    slack = 1e-12 * max(squares[-1], 1.0)  # what rounding may make of equal costs
-    cost, number, end = np.zeros(n + 1), np.zeros(n + 1, int), np.zeros(n + 1, int)
+        return np.full((runs, n), n)
+    penalty = np.mean(np.diff(times) ** 2, axis=1) * np.log(n)
+    centred = times - times.mean(axis=1, keepdims=True)
+    total, squares = (np.concatenate([np.zeros((runs, 1)), x.cumsum(axis=1)], axis=1) for x in (centred, centred**2))
+    slack = 1e-12 * np.maximum(squares[:, -1], 1.0)  # what rounding may make of equal costs
+    cost, number, end = np.zeros((runs, n + 1)), np.zeros((runs, n + 1), int), np.zeros((runs, n), int)
+    every = np.arange(runs)
     for i in range(n - 1, -1, -1):  # the cheapest way from lap i to the end
-        to = np.arange(i + 1, n + 1)
-        ways = squares[to] - squares[i] - (total[to] - total[i]) ** 2 / (to - i) + cost[to]
-        near = np.flatnonzero(ways <= ways.min() + slack)
-        best = near[np.argmin(number[to[near]])]
-        cost[i], number[i], end[i] = ways[best] + penalty, number[to[best]] + 1, to[best]
-    ends, at = [], 0
-    while at < n:
+        ways = squares[:, i + 1 :] - squares[:, i, None] - (total[:, i + 1 :] - total[:, i, None]) ** 2 / np.arange(1, n - i + 1) + cost[:, i + 1 :]
+        near = ways <= (ways.min(axis=1) + slack)[:, None]
+        best = np.where(near, number[:, i + 1 :], n + 1).argmin(axis=1)
+        end[:, i] = i + 1 + best
+        cost[:, i], number[:, i] = ways[every, best] + penalty, number[every, i + 1 + best] + 1
+    return end
+
+
+def phases(times: np.ndarray) -> list[int]:
+    """Where each phase of successive lap times ends."""
+    ends, at, end = [], 0, phase_ends(np.asarray(times, float)[None])[0]
+    while at < len(end):
         at = int(end[at])
         ends.append(at)
     return ends
 
 
 def _phases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Splits all runs of a batch that have equally many laps at once."""
     for batch in batches:
-        rows = []
-        for race, driver, run in zip(*(batch[c].to_pylist() for c in ("race_id", "driver_id", "run"))):
-            laps, times = [r["lap"] for r in run], np.array([r["milliseconds"] for r in run])
-            start = 0
-            for k, end in enumerate(phases(times), 1):
-                rows.append((race, driver, k, laps[start], laps[end - 1], end - start, float(times[start:end].mean())))
-                start = end
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.float64())
-        names = ["race_id", "driver_id", "phase", "first_lap", "last_lap", "laps", "avg_lap_time"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 7, kinds)], names=names)
+        run = batch["run"].flatten()
+        lap, times = (run.field(c).to_numpy(zero_copy_only=False) for c in ("lap", "milliseconds"))
+        sizes = batch["run"].value_lengths().to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        opens = np.zeros(len(times), bool)  # laps that open a phase
+        for n in np.unique(sizes[sizes > 0]):
+            at = starts[sizes == n]
+            end, going, i = phase_ends(times[at[:, None] + np.arange(n)]), np.arange(len(at)), np.zeros(len(at), int)
+            while len(going):
+                opens[at[going] + i] = True
+                i = end[going, i]
+                going, i = going[i < n], i[i < n]
+        first = np.flatnonzero(opens)
+        after = np.append(first[1:], len(times))
+        of = np.repeat(np.arange(len(sizes)), sizes)[first]
+        phase = np.arange(len(first)) - np.searchsorted(of, of) + 1
+        mean = np.add.reduceat(times, first) / (after - first) if len(first) else np.zeros(0)
+        keys = [batch[c].take(pa.array(of, pa.int64())) for c in ("race_id", "driver_id")]
+        found = [pa.array(x, kind) for x, kind in (
+            (phase, pa.int32()), (lap[first], pa.int32()), (lap[after - 1], pa.int32()), (after - first, pa.int64()), (mean, pa.float64()))]
+        yield pa.RecordBatch.from_arrays([*keys, *found], names=["race_id", "driver_id", "phase", "first_lap", "last_lap", "laps", "avg_lap_time"])
 
 
 def pace_change_points(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Per race and driver: phases of even pace, without laps that have no time or a stop on them or just before.
 
-    Spark brings each driver's laps of one race together; the split of such a
-    short run is found in Python.
+    Spark brings each driver's laps of one race together; the splits of such
+    short runs are found in Python.
     """
-    timed = latest_delivery(laps, LAP, ["milliseconds"]).filter(F.col("milliseconds").isNotNull() & ~F.isnan("milliseconds"))
-    stopped = stops.dropna(subset=LAP).select("race_id", "driver_id", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-    runs = timed.join(stopped.distinct(), LAP, "left_anti").groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_list(F.struct("lap", "milliseconds"))).alias("run"))
+    driver = ["race_id", "driver_id"]
+    timed = latest_delivery(_by_driver(laps, "milliseconds"), LAP, ["milliseconds"]).filter(F.col("milliseconds").isNotNull() & ~F.isnan("milliseconds"))
+    runs = timed.groupBy(*driver).agg(F.sort_array(F.collect_list(F.struct("lap", "milliseconds"))).alias("run"))
+    stopped = stops.dropna(subset=LAP).groupBy(*driver).agg(F.collect_set("lap").alias("_stops"))
+    left_out = lambda r: F.array_contains("_stops", r["lap"]) | F.array_contains("_stops", r["lap"] - 1)
+    run = F.when(F.col("_stops").isNull(), F.col("run")).otherwise(F.filter("run", lambda r: ~left_out(r)))
+    runs = runs.join(stopped, driver, "left").select(*driver, run.alias("run"))
     return runs.mapInArrow(_phases, "race_id long, driver_id long, phase int, first_lap int, last_lap int, laps long, avg_lap_time double")

@@ -93,3 +93,15 @@ def test_long_chains_of_links_end_at_their_smallest_node(spark):
     order = random.Random(1).sample(range(60), 60)
     links = spark.createDataFrame([(n, hub) for hub, pair in enumerate(zip(order, order[1:])) for n in pair], "node long, hub long")
     assert {r.label for r in entrants.smallest_linked(links).collect()} == {0}
+
+
+def test_runs_of_equal_length_are_split_together():
+    rng = np.random.default_rng(5)
+    runs = np.where(rng.random((30, 1)) < 0.5, 90.0, 80.0) + rng.integers(0, 3, (30, 7)) + np.arange(7) // 3 * rng.integers(0, 9, (30, 1))
+    ends = race_analysis.phase_ends(runs)
+    for times, end in zip(runs, ends):
+        found, at = [], 0
+        while at < len(times):
+            at = int(end[at])
+            found.append(at)
+        assert found == _cheapest_split(times)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock_seconds, with_load_date
+from paddock.session import stored
 from paddock.sources.feeds import STAMP
 
 LAP = ["race_id", "driver_id", "lap"]
@@ -39,9 +40,11 @@ def _by_driver(laps: DataFrame, *values: str) -> DataFrame:
     return laps.dropna(subset=LAP).select(*LAP, *values, STAMP).repartition("race_id", "driver_id")
 
 
-def exact_median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+def exact_median(rows: DataFrame, keys: list[str], value: str, name: str, count: str | None = None) -> DataFrame:
     """The exact median of ``value`` per key: the middle value or the mean of the two middle ones.
 
+    ``count`` names a further column for the number of values, if wanted.
+
     Equal values are counted first, within each task, so what is put in order
     for a key is its different values: for lap times to the millisecond, few,
     however many laps a race has.  NULL keys are a group of their own.
@@ -51,7 +54,8 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, name: str) -> Dat
     upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumns({"_upto": F.sum("_n").over(upto), "_all": F.sum("_n").over(group)})
     middle = [F.min(F.when(2 * F.col("_upto") >= F.col("_all") + more, F.col(value))) for more in (0, 1)]
-    return ranked.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(name))
+    number = [F.max("_all").alias(count)] if count else []
+    return ranked.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(name), *number)
 
 
 def relative_pace(laps: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -60,13 +64,15 @@ def relative_pace(laps: DataFrame, lookup: DataFrame) -> DataFrame:
     ``lookup`` gives each race its season; laps of other races are left out,
     and so are those without a time above 0.
     """
-    used = latest_delivery(laps, LAP, ["milliseconds"]).filter((F.col("milliseconds") > 0) & ~F.isnan("milliseconds"))
+    used = latest_delivery(_by_driver(laps, "milliseconds"), LAP, ["milliseconds"]).filter((F.col("milliseconds") > 0) & ~F.isnan("milliseconds"))
+    used = stored(used.drop("lap"), "used-laps")
     typical = exact_median(used, ["race_id"], "milliseconds", "_typical").join(lookup.select("race_id", "season"), "race_id")
+    # Stored, so that the join knows how small this table is and can leave the laps where they are.
+    typical = stored(typical, "typical-laps")
     ratios = used.join(typical, "race_id").select("driver_id", "season", (F.col("milliseconds") / F.col("_typical")).alias("_ratio"))
-    laps_used = ratios.groupBy("driver_id", "season").agg(F.count("*").alias("laps"))
-    pace = exact_median(ratios, ["driver_id", "season"], "_ratio", "relative_pace").withColumnsRenamed({"driver_id": "_d", "season": "_s"})
-    both = laps_used.join(pace, (F.col("driver_id") == F.col("_d")) & F.col("season").eqNullSafe(F.col("_s")))
-    return both.select("driver_id", "season", "laps", "relative_pace")
+    # Hardly any two ratios are equal, so a driver's season is brought together before they are counted.
+    pace = exact_median(ratios.repartition("driver_id", "season"), ["driver_id", "season"], "_ratio", "relative_pace", "laps")
+    return pace.select("driver_id", "season", "laps", "relative_pace")
 
 
 def overtakes_per_lap(laps: DataFrame, stops: DataFrame) -> DataFrame:

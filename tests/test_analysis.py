@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -105,3 +106,22 @@ def test_runs_of_equal_length_are_split_together():
             at = int(end[at])
             found.append(at)
         assert found == _cheapest_split(times)
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_laps_are_shuffled_once_for_phases_and_once_more_for_pace(spark):
+    stamp = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    laps = spark.createDataFrame(
+        [(1, d, lap, 90.0 + d + (lap > 4), stamp) for d in (1, 2) for lap in range(1, 9)],
+        "race_id long, driver_id long, lap int, milliseconds double, ingestion_date timestamp")
+    stops = spark.createDataFrame([(1, 1, 4)], "race_id long, driver_id long, lap int")
+    phases = race_analysis.pace_change_points(laps, stops)
+    assert _shuffles(phases) <= 2  # laps and stops
+    assert sorted((r.driver_id, r.first_lap, r.last_lap, r.laps) for r in phases.collect()) == [(1, 1, 3, 3), (1, 6, 8, 3), (2, 1, 4, 4), (2, 5, 8, 4)]
+    pace = race_analysis.relative_pace(laps, spark.createDataFrame([(1, 2026)], "race_id long, season int"))
+    assert _shuffles(pace) <= 1
+    assert {r.driver_id: (r.season, r.laps, round(r.relative_pace, 6)) for r in pace.collect()} == {
+        1: (2026, 8, round(91.5 / 92, 6)), 2: (2026, 8, round(92.5 / 92, 6))}

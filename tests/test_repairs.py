@@ -17,6 +17,7 @@ from paddock.plans.gold import GOLD_TABLES
 from paddock.plans.inputs import read_feed
 from paddock.plans.silver import HISTORIES, merge_history_day
 from paddock.sources.feeds import FEEDS
+from paddock.sources.json_rescue import RESCUE_MAP, csv_records, typed_with_rescue
 from paddock.sources.schemas import inventory
 from tests.compare import rows
 
@@ -106,3 +107,11 @@ def test_inventory_lists_every_landed_file_with_its_size(spark, tmp_path):
     found = inventory(spark, str(tmp_path)).collect()
     assert {r.path.removeprefix("file:"): r[1] for r in found} == want and len(found) == len(want) == 4
     assert all(r[2] is not None for r in found)
+
+
+def test_csv_fields_stay_columns_and_only_unknown_ones_go_into_the_map(spark):
+    text = spark.createDataFrame([("1", "x", "more")], "raceId string, lap string, extra string")
+    records = csv_records(text, FEEDS["lap_times"])
+    assert records.select("raceId", "lap", "m").first() == ("1", "x", {"extra": "more"})
+    row = typed_with_rescue(records, FEEDS["lap_times"]).first()
+    assert (row.raceId, row.lap, row[RESCUE_MAP]) == (1, None, {"extra": "more", "lap": "x"})

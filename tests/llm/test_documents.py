@@ -261,6 +261,23 @@ def test_links_between_other_members_of_a_bucket_are_found(spark):
     assert found == {i: partner.get(i, i) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("block", [4000, 50])
+def test_no_link_within_a_large_bucket_is_lost(spark, monkeypatch, block):
+    """Made-up texts that share a passage; each has one partner, whose edits leave them just similar."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK", block)
+    rng = random.Random(17)
+    passage = [f"p{i}" for i in range(70)]
+    texts = []
+    for i in range(150):
+        own = [f"d{i}x{j}" for j in range(30)]
+        edited = [f"e{i}x{j}" if j < 20 else w for j, w in enumerate(own)]
+        texts += [" ".join(passage + own), " ".join(passage + edited)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in minhash_dedup.near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(300)}
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").collect() if split(r.text)]
     counts = np.zeros((len(rows), 2048), np.int32)

@@ -34,3 +34,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(r.token_ids == library.encode(cut[r.doc_id]) for r in tokens)
     order = [r.doc_id for r in corpus_pipeline.mixing.training_stream(stored(spark.createDataFrame(kept["repeated passages"], columns), "again")).collect()]
     assert [r.doc_id for r in tokens] == order
+
+
+def test_one_of_each_pair_stays_where_many_texts_share_a_passage(spark, tmp_path):
+    passage, texts = [f"p{i}" for i in range(70)], []
+    for i in range(150):
+        own = [f"d{i}x{j}" for j in range(30)]
+        texts += [" ".join(passage + own), " ".join(passage + [f"e{i}x{j}" for j in range(20)] + own[20:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 300, 2))

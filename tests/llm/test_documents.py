@@ -14,6 +14,7 @@ import sentencepiece
 
 from paddock.llm import language_id, minhash_dedup, mixing, quality_rules, sentencepiece_codec, suffix_dedup
 from tests.llm.conftest import prose
+from tests.test_plans import plan_text
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -278,6 +279,13 @@ def test_no_link_within_a_large_bucket_is_lost(spark, monkeypatch, block):
     assert {r.doc_id: r.class_id for r in minhash_dedup.near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(300)}
 
 
+def test_first_documents_of_buckets_take_one_shuffle(spark):
+    entries = spark.createDataFrame([(3, 1), (2, 1), (4, 1), (5, 2)], "a long, bucket long")
+    heads = minhash_dedup._first_heads(entries)
+    assert plan_text(heads, "simple").count("Exchange") == 1
+    assert [(r.bucket, [tuple(h) for h in r.heads]) for r in heads.collect()] == [(1, [(2, 2)])]
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").collect() if split(r.text)]
     counts = np.zeros((len(rows), 2048), np.int32)

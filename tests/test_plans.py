@@ -30,6 +30,12 @@ def test_load_date_filter_reaches_the_parquet_scan(spark, odd):
     assert pushed and "GreaterThanOrEqual(ingestion_date" in pushed[0] and "LessThan(ingestion_date" in pushed[0]
 
 
+def test_copies_are_looked_for_only_after_the_shuffle(spark, odd):
+    for feed in ("results", "pit_stops", "lap_times", "qualifying"):
+        plan = plan_text(FeedFolder(spark, odd).silver(feed), "simple")
+        assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):], feed
+
+
 def test_facts_are_aggregated_before_the_race_join(spark, odd):
     feeds = FeedFolder(spark, odd)
     plan = plan_text(marts.driver_performance(feeds.silver("results"), feeds.race_lookup()), "simple")

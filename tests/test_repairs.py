@@ -87,6 +87,16 @@ def test_only_rows_delivered_equal_in_every_column_are_copies(spark):
     assert "statusId" not in silver.columns and silver.count() == 2
 
 
+def test_copies_without_race_or_driver_go_too(spark):
+    stamp = dt.datetime(2026, 3, 1, 6, tzinfo=UTC)
+    keys = [(None, None), (7, None), (None, 8), (7, 8)]
+    rows = [(*key, lap, ms, stamp) for key in keys for lap, ms in ((1, 0.0), (1, -0.0), (2, 0.0), (None, None), (None, None))]
+    laps = spark.createDataFrame(rows, "raceId long, driverId long, lap int, milliseconds double, ingestion_date timestamp").repartition(3)
+    found = [(r.race_id, r.driver_id, r.lap) for r in silver_from_feed(FEEDS["lap_times"], laps).collect()]
+    blank = (None, None, None)
+    assert sorted(found, key=str) == sorted([(*key, lap) for key in keys for lap in (1, 2, None) if (*key, lap) != blank], key=str)
+
+
 def test_results_that_differ_in_a_dropped_column_are_appended_once_a_day(spark):
     from paddock.plans.silver import load_silver_day
 

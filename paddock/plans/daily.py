@@ -74,8 +74,13 @@ def _catch_up_feed(lake: Lake, feed: str, applied: DataFrame) -> list[tuple[int,
     cols = silver_jobs.silver_columns(feed)
     rows = silver_rows(FEEDS[feed], bronze.filter(in_todo)).select(*cols)
     if lake.exists("silver", feed):
-        # Rows of a load that has grown, or left by a run that stopped before logging its loads.
-        rows = rows.exceptAll(lake.read("silver", feed).filter(in_todo).select(*cols))
+        # Rows of a load that has grown, or left by a run that stopped before logging its loads.  Only loads
+        # that silver holds rows of are compared, again a short list.
+        stored = lake.read("silver", feed).filter(in_todo).select(*cols)
+        begun = [r[0] for r in stored.select(F.unix_micros(STAMP)).distinct().collect()]
+        if begun:
+            is_begun = F.coalesce(F.unix_micros(STAMP).isin(begun), F.lit(False))
+            rows = rows.filter(~is_begun).unionByName(rows.filter(is_begun).exceptAll(stored))
     lake.append(rows, "silver", feed, silver_jobs.silver_partitioning(feed, partition_results=False))
     return todo
 

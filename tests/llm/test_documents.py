@@ -279,6 +279,26 @@ def test_no_link_within_a_large_bucket_is_lost(spark, monkeypatch, block):
     assert {r.doc_id: r.class_id for r in minhash_dedup.near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(300)}
 
 
+def test_near_copies_are_aligned_about_once_each(spark, monkeypatch):
+    """Made-up near copies of one text share many buckets, most of them with different heads."""
+    aligned = []
+
+    def stored(df, label):
+        found = store(df, label)
+        if label == "aligned":
+            aligned.append(found.count())
+        return found
+
+    store = minhash_dedup.stored
+    monkeypatch.setattr(minhash_dedup, "stored", stored)
+    rng = random.Random(23)
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join("changed" if rng.random() < 0.02 else w for w in base) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in minhash_dedup.near_duplicates(docs).collect()} == {0}
+    assert sum(aligned) < 2 * len(texts)
+
+
 def test_first_documents_of_buckets_take_one_shuffle(spark):
     entries = spark.createDataFrame([(3, 1), (2, 1), (4, 1), (5, 2)], "a long, bucket long")
     heads = minhash_dedup._first_heads(entries)

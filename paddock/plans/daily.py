@@ -26,9 +26,9 @@ from paddock.operators.clean import on_load_date, silver_rows
 from paddock.operators.tables import Lake
 from paddock.plans import silver as silver_jobs
 from paddock.plans.bronze import load_all_bronze, parquet_landing
-from paddock.plans.gold import CLUSTER_KEYS, GOLD_TABLES, gold_frames
+from paddock.plans.gold import CLUSTER_KEYS, GOLD_TABLES, gold_frames, refresh_gold
 from paddock.plans.inputs import FeedFolder
-from paddock.session import run_lake
+from paddock.session import at_once, run_lake
 from paddock.sources.feeds import FEEDS, STAMP
 from paddock.streaming.ingest import is_streamed, stream_to_bronze
 
@@ -176,21 +176,22 @@ def append_bronze_day(lake: Lake, feeds: FeedFolder, load_date: dt.date) -> None
     A bronze table that streams fill takes the landed files it has not seen;
     any other has the day's rows appended.
     """
-    for feed in FEEDS:
+    def take(feed: str) -> None:
         if is_streamed(lake, FEEDS[feed]):
             stream_to_bronze(lake, FEEDS[feed], parquet_landing(feeds.data_dir, feed))
-            continue
+            return
         day = feeds.bronze(feed).filter(on_load_date(load_date))
         if lake.exists("bronze", feed):
             stored = lake.read("bronze", feed).filter(on_load_date(load_date)).select(*day.columns)
             day = day.exceptAll(stored)
         lake.append(day, "bronze", feed)
 
+    at_once(take, FEEDS)
+
 
 def seed_lake(lake: Lake, feeds: FeedFolder) -> None:
     """Bronze, silver and histories covering every load of ``feeds``, one pass per table."""
-    for feed in FEEDS:
-        lake.append(feeds.bronze(feed), "bronze", feed)
+    at_once(lambda feed: lake.append(feeds.bronze(feed), "bronze", feed), FEEDS)
     silver_jobs.seed_silver(lake, feeds)
 
 
@@ -198,9 +199,7 @@ def daily_run(lake: Lake, feeds: FeedFolder, load_date: dt.date) -> DataFrame:
     """The scheduled run for one load date; returns rows each silver table gained."""
     append_bronze_day(lake, feeds, load_date)
     gained = silver_jobs.run_silver_day(lake, LakeSilver(lake), load_date)
-    frames = gold_frames(LakeSilver(lake))
-    for name in GOLD_TABLES:
-        lake.overwrite(frames[name](), "gold", name)
+    refresh_gold(lake, LakeSilver(lake))
     return gained
 
 

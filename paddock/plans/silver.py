@@ -34,7 +34,7 @@ from paddock.operators.history import (
 )
 from paddock.operators.tables import Lake
 from paddock.plans.inputs import FeedFolder
-from paddock.session import run_lake, stored
+from paddock.session import at_once, run_lake, stored
 from paddock.sources.feeds import CONSTRUCTORS, DRIVERS, FEEDS, STAMP, bronze_to_silver_columns
 
 APPEND_FEEDS = ("circuits", "races", "results", "pit_stops", "lap_times", "qualifying")
@@ -291,24 +291,25 @@ def silver_partitioning(feed: str, partition_results: bool) -> tuple[str, ...]:
 
 def seed_silver(lake: Lake, feeds: FeedFolder, partition_results: bool = False) -> None:
     """Store silver tables and histories covering every load of ``feeds`` in one pass each."""
-    for feed in APPEND_FEEDS:
-        parts = silver_partitioning(feed, partition_results)
-        lake.append(feeds.silver(feed).select(*silver_columns(feed)), "silver", feed, parts)
-    for feed in HISTORIES:
-        rebuild_history(lake, feeds, feed)
+    def seed(feed: str) -> None:
+        if feed in HISTORIES:
+            rebuild_history(lake, feeds, feed)
+        else:
+            lake.append(feeds.silver(feed).select(*silver_columns(feed)), "silver", feed, silver_partitioning(feed, partition_results))
+
+    at_once(seed, (*APPEND_FEEDS, *HISTORIES))
 
 
 def run_silver_day(lake: Lake, feeds: FeedFolder, load_date: dt.date, partition_results: bool = False) -> DataFrame:
     """The six silver appends and both history merges for one date; rows gained per table."""
-    spark = lake.spark
-    gained = []
-    for feed in APPEND_FEEDS:
+    def run(feed: str) -> tuple[str, int]:
+        if feed in HISTORIES:
+            return HISTORIES[feed][0], merge_history_day(lake, feeds.bronze(feed), feed, load_date)
         before = lake.read("silver", feed).count() if lake.exists("silver", feed) else 0
         load_silver_day(lake, feeds.bronze(feed), feed, load_date, partition=bool(silver_partitioning(feed, partition_results)))
-        gained.append((feed, lake.read("silver", feed).count() - before))
-    for feed, (table, _, _) in HISTORIES.items():
-        gained.append((table, merge_history_day(lake, feeds.bronze(feed), feed, load_date)))
-    return spark.createDataFrame(gained, "table_name string, rows_added bigint")
+        return feed, lake.read("silver", feed).count() - before
+
+    return lake.spark.createDataFrame(at_once(run, (*APPEND_FEEDS, *HISTORIES)), "table_name string, rows_added bigint")
 
 
 def circuit_coordinate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

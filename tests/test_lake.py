@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from paddock.operators.tables import Lake
+from paddock.plans import daily
 from paddock.plans import silver as silver_jobs
 from paddock.plans.inputs import FeedFolder
 from paddock.sources.feeds import FEEDS
@@ -140,6 +143,14 @@ def test_full_build_rerun_changes_no_table(spark, odd):
     assert _snapshot(lake, names) == before
 
 
+def test_feeds_are_seeded_together(monkeypatch):
+    """No feed is done before all others are under way."""
+    under_way = threading.Barrier(len(FEEDS), timeout=20)
+    lake = SimpleNamespace(append=lambda *_: under_way.wait())
+    monkeypatch.setattr(daily.silver_jobs, "seed_silver", lambda *_: None)
+    daily.seed_lake(lake, SimpleNamespace(bronze=lambda feed: feed))
+
+
 def test_daily_run_rerun_for_same_date_changes_nothing(spark, odd):
     from paddock.plans.daily import daily_run, seed_lake
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.operators.tables import Lake
 from paddock.plans import daily
 from paddock.plans import silver as silver_jobs
-from paddock.plans.inputs import FeedFolder
+from paddock.plans.inputs import CleanedOnce, FeedFolder
 from paddock.sources.feeds import FEEDS
 from paddock.streaming import incremental as inc
 from paddock.streaming.ingest import Landing, replay_to_bronze, stream_to_bronze
@@ -143,6 +143,20 @@ def test_full_build_rerun_changes_no_table(spark, odd):
     assert _snapshot(lake, names) == before
 
 
+def test_later_loads_are_cleaned_alone(spark, tmp_path):
+    """Together with the earlier ones they give every row once; a row without a stamp is a later one."""
+    day = dt.date(2026, 3, 1)
+    early, late = (dt.datetime(2026, 3, d, 6, tzinfo=UTC) for d in (1, 2))
+    loads = [_result_rows(spark, ids, stamp) for ids, stamp in (([1, 1, 2], early), ([2, 3, 3], late), ([4, 4], None))]
+    loads[0].unionByName(loads[1]).unionByName(loads[2]).write.parquet(f"{tmp_path}/results.parquet")
+    before = CleanedOnce(FeedFolder(spark, str(tmp_path), through=day), ("results",))
+    after = FeedFolder(spark, str(tmp_path), after=day)
+    assert sorted(r.result_id for r in after.silver("results").collect()) == [2, 3, 4]
+    now = CleanedOnce(after, ("results",), earlier=before).silver("results")
+    whole = FeedFolder(spark, str(tmp_path)).silver("results")
+    assert now.count() == 5 and sorted(map(str, now.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_feeds_are_seeded_together(monkeypatch):
     """No feed is done before all others are under way."""
     under_way = threading.Barrier(len(FEEDS), timeout=20)
